@@ -1,0 +1,58 @@
+"""Rows packed for the shuffle that takes them to the task holding their branch of a tree."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from rare_events.models.trees import Cells, Walker
+
+
+def _record_type(cell_type: np.dtype, variables: int) -> np.dtype:
+    return np.dtype([("id", np.uint64), ("label", np.int8), ("cells", cell_type, (variables,))])
+
+
+def parcels_for(
+    sender: int,
+    top: Walker,
+    task_at: np.ndarray,
+    rows_per_tree: Iterable[np.ndarray],
+    ids: np.ndarray,
+    labels: np.ndarray | int,
+    located: np.ndarray,
+) -> Iterator[pa.RecordBatch]:
+    """Walk rows down the tree tops and pack them as `sender`, `task` and `parcel`.
+
+    `task_at` gives each top node's task, negative where rows are not wanted.
+    """
+    records = np.empty(len(ids), _record_type(located.dtype, len(located)))
+    records["id"], records["label"], records["cells"] = ids, labels, located.T
+    if len(top.roots) == len(task_at):
+        # A task of whole trees needs each row once, however many trees it has.
+        for task in np.unique(task_at[task_at >= 0]):
+            yield _batch(sender, records, np.full(len(records), task))
+        return
+    for root, rows in zip(top.roots, rows_per_tree):
+        task = task_at[top.descend(located, rows, root)]
+        order = np.argsort(task)[np.count_nonzero(task < 0) :]
+        yield _batch(sender, records.take(rows[order]), task[order])
+
+
+def _batch(sender: int, records: np.ndarray, sorted_tasks: np.ndarray) -> pa.RecordBatch:
+    starts = np.flatnonzero(np.diff(sorted_tasks, prepend=-1))
+    offsets = (np.append(starts, len(records)) * records.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
+    return pa.record_batch(
+        {
+            "sender": np.full(len(starts), sender, np.int32),
+            "task": sorted_tasks[starts].astype(np.int32),
+            "parcel": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
+        }
+    )
+
+
+def open_parcels(parcels: pa.Table, cells: Cells) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids, labels and located cells of all rows in some parcels."""
+    record_type = _record_type(cells.dtype, len(cells.encoding.variables))
+    records = np.frombuffer(b"".join(parcels["parcel"].to_pylist()), record_type)
+    return records["id"].copy(), records["label"].astype(np.intp), records["cells"].T.copy()
