@@ -16,20 +16,21 @@ def design_vectors(
     rows: DataFrame, encoding: Encoding, keep: Sequence[str], scaled: bool
 ) -> DataFrame:
     """The `keep` columns and a sparse `features` vector whose positions are the encoding's slots."""
-    numbers = {}
-    for line, (name, (center, spread)) in enumerate(encoding.scales.items()):
+    columns, stages, assembled = {}, [], []
+    for name, (center, spread) in encoding.scales.items():
         value, center, spread = F.col(quoted(name)), F.lit(center), F.lit(spread)
         filled = standard_score(value, center, spread) if scaled else F.coalesce(value, center)
-        numbers[f"_number{line}"] = filled
-    levels = {f"_level{line}": F.col(quoted(name)) for line, name in enumerate(encoding.levels)}
-    indexes, indicators = ([f"{name}_{step}" for name in levels] for step in ("index", "indicators"))
-
-    stages = [VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")]
-    if levels:
+        assembled.append(f"_number{len(assembled)}")
+        columns[assembled[-1]] = filled
+    for name, levels in encoding.levels.items():
+        text, index, indicators = (f"_{step}{len(assembled)}" for step in ("text", "index", "hot"))
+        # The prefix is there because MLlib refuses an empty label.
+        columns[text] = F.concat(F.lit("="), F.col(quoted(name)))
+        labels = [f"={level}" for level in levels]
         # Unseen levels get the last index, which the encoder drops, leaving all zeros.
-        indexer = StringIndexerModel.from_arrays_of_labels(
-            list(encoding.levels.values()), list(levels), indexes, handleInvalid="keep"
-        )
-        stages[:0] = [indexer, OneHotEncoder(inputCols=indexes, outputCols=indicators)]
-    prepared = rows.withColumns(numbers | levels)
+        stages.append(StringIndexerModel.from_labels(labels, text, index, handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCol=index, outputCol=indicators))
+        assembled.append(indicators)
+    stages.append(VectorAssembler(inputCols=assembled, outputCol="features"))
+    prepared = rows.withColumns(columns)
     return Pipeline(stages=stages).fit(prepared).transform(prepared).select(*keep, "features")

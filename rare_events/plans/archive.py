@@ -131,3 +131,14 @@ def score_contributions(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
     lasso = read_newest_lasso(spark, data_dir)
     terms = lasso.contributions(*read_model_input(spark, data_dir), [KEY])
     return linear_scoring.top_reasons(terms, [KEY], lasso.intercept, k)
+
+
+JOBS = (
+    odds_ratio_table,
+    influence_by_variable,
+    importance_top_variables,
+    coefficient_stability,
+    candidate_ranking,
+    stored_lasso_scoring,
+    score_contributions,
+)

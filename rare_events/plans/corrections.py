@@ -57,7 +57,9 @@ def collision_upsert(
     original = original.withColumn("change_type", F.lit("kept"))
 
     keyless = KeyedTable(spark, f"{output_dir}/keyless_updates", updates.schema, ["update_id"])
-    keyless.upsert(updates.where(F.col(KEY).isNull()).distinct(), (keyless.last_batch() or 0) + 1)
+    unseen = updates.where(F.col(KEY).isNull()).distinct().join(keyless.read(), "update_id", "anti")
+    if keyless.last_batch() is None or not unseen.isEmpty():
+        keyless.upsert(unseen, keyless.next_batch())
 
     table = KeyedTable(spark, f"{output_dir}/collision", original.schema, [KEY])
     last = table.last_batch()
@@ -69,7 +71,7 @@ def collision_upsert(
         .drop("previous")
     )
     if last is None or not changes.isEmpty():
-        table.replace(replace_rows(stored, changes, [KEY]), (last or 0) + 1)
+        table.replace(replace_rows(stored, changes, [KEY]), table.next_batch())
     return table.read().select(KEY, "change_type", "update_id", *_MERGE_SUMMARY)
 
 
@@ -91,5 +93,8 @@ def model_table_refresh(
     changes = _unapplied(updates, table.read()).drop("previous")
     if not changes.isEmpty():
         rollups = child_rollups_for(changes, tables.casualty, tables.vehicle)
-        table.upsert(build_model_table(changes, rollups, UPDATE_VERSION), table.last_batch() + 1)
+        table.upsert(build_model_table(changes, rollups, UPDATE_VERSION), table.next_batch())
     return table.read().drop("received_at")
+
+
+JOBS = (collision_upsert, model_table_refresh)

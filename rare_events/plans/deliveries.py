@@ -80,7 +80,7 @@ class FolderStore:
 
     def load(self, lines: DataFrame) -> DataFrame:
         """Load whole folders and return the parsed records of their data lines."""
-        load = (self._loads.last_batch() or 0) + 1
+        load = self._loads.next_batch()
         wanted = expected_files(lines)
         data_lines = use_all_cores(csv_lines.data_lines(wanted))
         records = self.tables.load(data_lines, csv_lines.headers(wanted), load)
@@ -156,3 +156,6 @@ def csv_linked_rollups(
     return attach_rollups(_loaded(records, "collision"), materialize(rollups), keys).select(
         "folder", "line_no", KEY, is_fatal().alias(TARGET), *collisions.ROLLUP_NAMES
     )
+
+
+JOBS = (csv_ingest, csv_folder_validation, csv_type_inference, csv_linked_rollups)

@@ -90,3 +90,11 @@ def fatality_by_driver(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(_DRIVER_TRAITS)
         .agg(F.sum("count").alias("n_vehicles"), *_fatality())
     )
+
+
+JOBS = (
+    fatality_by_time_band,
+    fatality_by_level,
+    fatality_by_light_speed_pedestrian,
+    fatality_by_driver,
+)

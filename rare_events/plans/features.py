@@ -81,3 +81,14 @@ def unseen_level_report(
     marked = rows.withColumn("held_out", is_held_out(first_held_out_year))
     unseen = preprocess.unseen_levels(marked, roles, "held_out", TARGET)
     return unseen.withColumnsRenamed(FATAL_NAMES)
+
+
+JOBS = (
+    feature_roles,
+    standardize_numeric,
+    encoded_feature_names,
+    linear_design_matrix,
+    tree_design_matrix,
+    fold_preprocessing_state,
+    unseen_level_report,
+)

@@ -196,3 +196,16 @@ def stratified_baseline(
         F.col("score").cast("int").alias("predicted_class"),
         F.col("score").alias("predicted_proba_fatal"),
     )
+
+
+JOBS = (
+    casualty_rollup,
+    vehicle_rollup,
+    time_features,
+    model_table,
+    prepare_train_test,
+    dataset_shape,
+    stratified_folds,
+    balanced_weights,
+    stratified_baseline,
+)

@@ -77,3 +77,11 @@ def link_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     findings = counted.select(KEY, finding.alias("finding"), vehicles, casualties, *reported)
     return findings.where(F.col("finding").isNotNull())
+
+
+JOBS = (
+    missing_value_profile,
+    approx_distinct_levels,
+    approx_numeric_quantiles,
+    link_integrity_audit,
+)

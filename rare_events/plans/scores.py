@@ -267,3 +267,23 @@ def recall_by_road_user(spark: SparkSession, data_dir: str) -> DataFrame:
             ratio(F.sum(flagged * actual), F.sum(rows * actual)).alias("recall_fatal"),
         )
     )
+
+
+JOBS = (
+    evaluate_scored_runs,
+    predictions_export,
+    final_comparison,
+    classification_report,
+    roc_curve,
+    average_precision,
+    approx_roc_auc,
+    threshold_sweep,
+    threshold_for_recall,
+    calibration_bins,
+    risk_deciles,
+    bootstrap_metric_intervals,
+    metrics_by_year_and_force,
+    model_disagreement,
+    top_risk_per_force,
+    recall_by_road_user,
+)

@@ -70,6 +70,11 @@ class KeyedTable:
         """The number of the newest complete batch; None if nothing is stored yet."""
         return max(self._snapshots.batches() + self._changes.batches(), default=None)
 
+    def next_batch(self) -> int:
+        """The number for a new batch. A batch that was never completed gives up its number."""
+        last = self.last_batch()
+        return 0 if last is None else last + 1
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a batch."""
         snapshot, changes = self._live_batches(before)

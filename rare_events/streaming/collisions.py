@@ -78,3 +78,6 @@ def stream_corrected_daily_fatality(
     updates = stream_table(spark, data_dir, "collision_update", pace.files_per_batch)
     follow(_dated(updates), output_dir, apply, pace)
     return daily.read().where(F.col("n_collisions") > 0)
+
+
+JOBS = (stream_linked_rollups, stream_corrected_daily_fatality)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rare_events.frames import use_all_cores
+from rare_events.frames import union_all, use_all_cores
 from rare_events.operators import csv_lines
 from rare_events.operators.csv_lines import FILE, NO_HEADER
 from rare_events.plans.collisions import KEY
@@ -46,13 +46,15 @@ class LineStore:
             (F.count_if(~loaded) - F.count_if("waited")).alias("n_rejected"),
             F.count_if(loaded & self.tables.columns[KEY].isNull()).alias("n_keyless"),
         )
-        self.ledger.add(changes, batch)
+        # A file enters the ledger with its first line, even if that is only a header.
+        self.ledger.add(union_all([changes, lines.select(FILE).distinct()]).fillna(0), batch)
 
     def rejected(self) -> DataFrame:
         """The quarantined lines, without those that a late header has since released."""
         released = self._headers.read().select(*FILE, F.lit(NO_HEADER).alias("problem"))
-        quarantined = self.tables.quarantine.read().drop("batch")
-        return quarantined.join(released, [*FILE, "problem"], "left_anti")
+        quarantine = self.tables.quarantine
+        remaining = quarantine.read().join(released, [*FILE, "problem"], "left_anti")
+        return remaining.select(quarantine.schema.names)
 
 
 def stream_csv_ingest(
@@ -64,3 +66,6 @@ def stream_csv_ingest(
     lines = stream_table(spark, data_dir, "csv_line", pace.files_per_batch)
     follow(expected_files(lines), output_dir, store.load, pace)
     return store.ledger.read()
+
+
+JOBS = (stream_csv_ingest,)

@@ -77,3 +77,6 @@ def stream_score_monitor(
     log = stream_table(spark, data_dir, "score_log", pace.files_per_batch)
     follow(first_deliveries(log), output_dir, count, pace)
     return weekly.read()
+
+
+JOBS = (stream_lasso_scoring, stream_score_monitor)
