@@ -36,7 +36,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rare_events", description="Run one job on a data folder.")
+    parser = argparse.ArgumentParser(prog="rare_events", description="Run a job on a data folder.")
     commands = parser.add_subparsers(metavar="job", required=True)
     for name, job in sorted(jobs().items()):
         description = inspect.getdoc(job)
@@ -46,15 +46,21 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--data-dir", default="data", help="folder of the input tables")
         command.add_argument("--save-result", metavar="PATH", help="write the result as Parquet")
-        parameters = inspect.signature(job).parameters
-        for option, (kind, text) in _OPTIONS.items():
-            if option in parameters:
-                default = f"outputs/{name}" if option == "output_dir" else parameters[option].default
-                required = default is inspect.Parameter.empty
-                text += "" if required else f" (default: {default})"
-                flag = "--" + option.replace("_", "-")
-                command.add_argument(flag, type=kind, default=default, required=required, help=text)
-        if "pace" in parameters:
+        _add_job_options(command, job)
+    return parser
+
+
+def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    """Offer the options for which the job has a parameter."""
+    for name, parameter in inspect.signature(job).parameters.items():
+        if name in _OPTIONS:
+            kind, text = _OPTIONS[name]
+            default = f"outputs/{job.__name__}" if name == "output_dir" else parameter.default
+            required = default is parameter.empty
+            text += "" if required else f" (default: {default})"
+            flag = "--" + name.replace("_", "-")
+            command.add_argument(flag, type=kind, default=default, required=required, help=text)
+        elif name == "pace":
             command.add_argument(
                 "--every",
                 dest="pace",
@@ -63,7 +69,6 @@ def _parser() -> argparse.ArgumentParser:
                 default=Pace(),
                 help="keep running and look for new files this often, such as '1 minute'",
             )
-    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType
+from pyspark.sql.types import DataType, DoubleType
 
 MISSING_LEVEL = "missing"
 
@@ -13,7 +13,7 @@ _PLAIN_DECIMAL = "0.0" + "#" * 330
 def category_text(value: Column, data_type: DataType) -> Column:
     """A value as text. Fractions get their shortest plain decimal, never an exponent."""
     text = value.cast("string")
-    if not isinstance(data_type, (DoubleType, FloatType)):
+    if not isinstance(data_type, DoubleType):
         return text
     already_plain = (value == 0) | F.abs(value).between(1e-3, 1e6)
     return F.when(already_plain, text).when(
@@ -37,7 +37,14 @@ def parent_feature(feature: Column, numeric: Column, categorical: Column) -> Col
     A numeric variable is its own parent. Otherwise the parent is the longest categorical name
     that, followed by `_`, begins the feature, and failing that the feature itself.
     """
+    # Most levels hold no underscore, and then one lookup finds the longest possible name.
+    last_word = F.substring_index(feature, "_", -1)
+    stem = F.left(feature, F.length(feature) - F.length(last_word) - 1)
     prefixes = F.filter(categorical, lambda name: feature.startswith(F.concat(name, F.lit("_"))))
     # Among prefixes of one string, the last in text order is the longest.
     longest = F.coalesce(F.array_max(prefixes), feature)
-    return F.when(F.array_contains(numeric, feature), feature).otherwise(longest)
+    return (
+        F.when(F.array_contains(numeric, feature), feature)
+        .when(feature.contains("_") & F.array_contains(categorical, stem), stem)
+        .otherwise(longest)
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _HOUR_MINUTE = r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]\z"
-_DAY_MONTH_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_DAY_MONTH_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
 def finite(number: Column) -> Column:
@@ -32,10 +32,8 @@ def parse_integer(text: Column, data_type: str = "bigint") -> Column:
 def parse_whole(text: Column, data_type: str = "int") -> Column:
     """Any number with a whole value that fits `data_type`, so `3.0` gives 3."""
     number = text.try_cast("double")
-    return (
-        parse_integer(text, data_type)
-        .when(text.rlike(_NUMBER) & (number == F.rint(number)), number.try_cast(data_type))
-    )
+    whole = text.rlike(_NUMBER) & (number == F.rint(number))
+    return F.coalesce(parse_integer(text, data_type), F.when(whole, number.try_cast(data_type)))
 
 
 def hour_of_day(text: Column) -> Column:
@@ -45,5 +43,5 @@ def hour_of_day(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real calendar day written as `day/month/year`, with a four-digit year."""
-    iso = F.regexp_replace(text, _DAY_MONTH_YEAR, "$3-$2-$1")
+    iso = F.concat_ws("-", F.reverse(F.split(text, "/")))
     return F.when(text.rlike(_DAY_MONTH_YEAR), iso.try_cast("date"))

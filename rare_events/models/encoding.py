@@ -1,11 +1,18 @@
 """The preprocessing state of one fitted model: means, deviations and one-hot levels."""
 
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegralType
+
+from rare_events.frames import quoted
+from rare_events.functions.levels import MISSING_LEVEL
+from rare_events.operators.columns import Roles
 
 
 class Feature(NamedTuple):
@@ -44,15 +51,16 @@ class Encoding:
         ]
 
     def read(self, inputs: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-        """Raw `numbers`, NaN where missing, and `slots` from a struct of the variables."""
+        """Raw `numbers`, NaN where missing, and `slots` from a `variables_struct`."""
         numbers = np.empty((len(self.scales), len(inputs)))
         for line, name in enumerate(self.scales):
             numbers[line] = inputs.field(name).to_numpy(zero_copy_only=False)
+        numbers[np.isinf(numbers)] = np.nan
         slots = np.empty((len(self.levels), len(inputs)), np.intp)
         first = len(self.scales)
         for line, (name, levels) in enumerate(self.levels.items()):
-            found = pc.index_in(inputs.field(name), pa.array(levels, pa.string()))
-            slots[line] = pc.add(found, first).fill_null(self.width).to_numpy()
+            found = _find_levels(inputs.field(name), levels)
+            slots[line] = np.where(found < 0, self.width, first + found)
             first += len(levels)
         return numbers, slots
 
@@ -67,3 +75,32 @@ class Encoding:
 
     def _scale_column(self, index: int) -> np.ndarray:
         return np.array([scale[index] for scale in self.scales.values()]).reshape(-1, 1)
+
+
+def variables_struct(rows: DataFrame, roles: Roles) -> Column:
+    """The variables as one struct of integers, doubles and text, for `Encoding.read`."""
+    types = {field.name: field.dataType for field in rows.schema}
+
+    def field(name: str) -> str:
+        if isinstance(types[name], (IntegralType, DoubleType)):
+            return quoted(name)
+        kind = "DOUBLE" if name in roles.numeric else "STRING"
+        return f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}"
+
+    return F.expr(f"struct({', '.join(map(field, roles.variables))})")
+
+
+def _find_levels(values: pa.Array, levels: list[str]) -> np.ndarray:
+    """Each value's position among the levels, or -1. Only distinct values are looked up."""
+    positions = {level: position for position, level in enumerate(levels)}
+    missing = positions.get(MISSING_LEVEL, -1)
+    if pa.types.is_floating(values.type):
+        # Python spells some doubles differently from their level text.
+        positions["nan"] = missing
+        for position, level in enumerate(levels):
+            with suppress(ValueError):
+                positions[str(float(level))] = position
+    coded = values.dictionary_encode(null_encoding="encode")
+    distinct = coded.dictionary.to_pylist()
+    found = [missing if value is None else positions.get(str(value), -1) for value in distinct]
+    return np.array(found, np.intp).take(coded.indices.to_numpy())

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rare_events.frames import collect_bounded, quoted
-from rare_events.models.encoding import Encoding
+from rare_events.functions.parsing import finite
+from rare_events.models.encoding import Encoding, variables_struct
 from rare_events.operators.columns import Roles
 from rare_events.operators.ordering import top_rows
 from rare_events.operators.preprocess import entries, moments
@@ -66,7 +67,7 @@ class FitRows:
 
 
 class TrainingData:
-    """Stored rows in `model_input` form, summarised per part and packed for repeated passes.
+    """Stored rows with a 0/1 label, summarised per part and packed for repeated passes.
 
     `part` names a non-null integer column; without it all rows form part 0.
     """
@@ -144,7 +145,7 @@ class TrainingData:
                     records[field] = batch[column].to_numpy()
                 yield pa.record_batch({"block": [records.tobytes()]})
 
-        inputs = F.struct(*map(quoted, self.roles.variables)).alias("inputs")
+        inputs = variables_struct(self.rows, self.roles).alias("inputs")
         rows = self.rows.select(PART, ROW_HASH, LABEL, inputs)
         return checkpoint(rows.mapInArrow(pack, "block binary"))
 
@@ -159,8 +160,12 @@ class TrainingData:
     def _sketch(self) -> pa.Table:
         """At most 4,000 rows per part: those with the smallest hashes in each of four strands."""
         numeric = list(map(quoted, self.roles.numeric))
-        rows = self.rows.select(PART, ROW_HASH, F.pmod(ROW_HASH, 4).alias("_strand"), *numeric)
-        return top_rows(rows, [PART, "_strand"], [ROW_HASH, *numeric], "_place", 1000).toArrow()
+        doubles = (
+            finite(F.col(quoted(name)).cast("double")).alias(name) for name in self.roles.numeric
+        )
+        rows = self.rows.select(PART, ROW_HASH, F.pmod(ROW_HASH, 4).alias("_strand"), *doubles)
+        chosen = top_rows(rows, [PART, "_strand"], [ROW_HASH, *numeric], "_place", 1000)
+        return collect_bounded(chosen, MAX_SUMMARY_ROWS, "sketch rows; there are too many parts")
 
     def _lines(self, parts: Iterable[int]) -> list[dict]:
         return [line for part in parts for line in self._summaries.get(part, ())]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rare_events.frames import quoted
+from rare_events.functions.levels import level_text
 from rare_events.models.encoding import Encoding
 from rare_events.operators.preprocess import standard_score
 
@@ -15,7 +16,7 @@ from rare_events.operators.preprocess import standard_score
 def design_vectors(
     rows: DataFrame, encoding: Encoding, keep: Sequence[str], scaled: bool
 ) -> DataFrame:
-    """The `keep` columns and a sparse `features` vector whose positions are the encoding's slots."""
+    """The `keep` columns and a sparse `features` vector laid out by the encoding's slots."""
     columns, stages, assembled = {}, [], []
     for name, (center, spread) in encoding.scales.items():
         value, center, spread = F.col(quoted(name)), F.lit(center), F.lit(spread)
@@ -24,8 +25,9 @@ def design_vectors(
         columns[assembled[-1]] = filled
     for name, levels in encoding.levels.items():
         text, index, indicators = (f"_{step}{len(assembled)}" for step in ("text", "index", "hot"))
+        own_level = level_text(F.col(quoted(name)), rows.schema[name].dataType)
         # The prefix is there because MLlib refuses an empty label.
-        columns[text] = F.concat(F.lit("="), F.col(quoted(name)))
+        columns[text] = F.concat(F.lit("="), own_level)
         labels = [f"={level}" for level in levels]
         # Unseen levels get the last index, which the encoder drops, leaving all zeros.
         stages.append(StringIndexerModel.from_labels(labels, text, index, handleInvalid="keep"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from rare_events.frames import quoted
-from rare_events.functions.levels import level_text
 from rare_events.functions.parsing import finite, parse_number
 
 
@@ -66,13 +65,3 @@ def feature_roles(rows: DataFrame, numeric: Collection[str], exclude: Collection
     """
     others = (name for name in rows.columns if name not in numeric and name not in exclude)
     return Roles(tuple(numeric), tuple(sorted(others)))
-
-
-def model_input(rows: DataFrame, roles: Roles, keep: Iterable[Column | str]) -> DataFrame:
-    """The form that encoders and models read: numbers as doubles and categories as level text."""
-    types = {field.name: field.dataType for field in rows.schema}
-    return rows.select(
-        *keep,
-        *(F.col(quoted(name)).cast("double") for name in roles.numeric),
-        *(level_text(F.col(quoted(name)), types[name]).alias(name) for name in roles.categorical),
-    )

@@ -1,17 +1,20 @@
 """CSV files that arrive as rows of `folder`, `file_name`, `line_no` and `line_text`.
 
-Line 1 is a file's header. Lines meet their header in an ordinary join, so one huge file is
-spread over many tasks like any other hot key, and no file is ever gathered in one place.
+Line 1 is a file's header. Lines meet their header in a salted join, so one huge file is spread
+over many tasks and no file is ever gathered in one place.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rare_events.frames import quoted
 from rare_events.functions.csv_text import record_fields, typed_field, unless_missing
 from rare_events.functions.parsing import parse_integer, parse_number
+from rare_events.operators.joins import salted_join
 
 FILE = ["folder", "file_name"]
 NO_HEADER = "no_valid_header"
@@ -41,29 +44,44 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(_is_data_line())
 
 
-def read_records(lines: DataFrame, known_headers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Split data lines and line their fields up with `columns`, by each file's own header.
+def read_records(lines: DataFrame, known_headers: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Split data lines and add the columns of `types`, each found by its file's own header.
 
-    Adds `values`, the fields in that order (null where the header or the line lacks one), and
-    `problem`, the reason why the line cannot be loaded or null if it can.
+    A column is null where the header or the line lacks it. `problem` says why a line cannot be
+    loaded, and is null if it can.
     """
-    positions = F.transform(
-        _names(columns), lambda name: (F.array_position("header", name) - 1).cast("int")
-    )
+    # All columns of one type are parsed by one loop, which keeps the generated code small.
+    names_of = defaultdict(list)
+    for name, kind in types.items():
+        names_of[kind].append(name)
+
+    def positions(kind: str) -> Column:
+        names = _names(names_of[kind])
+        return F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
+
+    def values(kind: str) -> Column:
+        fields = F.transform(f"_{kind}", lambda position: F.get("fields", position))
+        typed = F.transform(fields, lambda field: F.when(field != "", typed_field(field, kind)))
+        return F.when(F.col("problem").isNull(), typed)
+
     layouts = known_headers.select(
-        *FILE, F.array_size("header").alias("width"), positions.alias("positions")
+        *FILE,
+        F.array_size("header").alias("width"),
+        *(positions(kind).alias(f"_{kind}") for kind in names_of),
     )
     problem = (
         F.when(F.col("width").isNull(), NO_HEADER)
         .when(F.col("fields").isNull(), "broken_quoting")
         .when(F.array_size("fields") > F.col("width"), "too_many_fields")
     )
-    values = F.transform("positions", lambda position: F.get("fields", position))
+    columns = (
+        f"_{kind}[{names_of[kind].index(name)}] AS {quoted(name)}" for name, kind in types.items()
+    )
     return (
-        _with_fields(lines.join(layouts, FILE, "left"))
+        _with_fields(salted_join(lines, layouts, FILE, "line_no", "left"))
         .withColumn("problem", problem)
-        .withColumn("values", F.when(F.col("problem").isNull(), values))
-        .drop("width", "positions", "fields")
+        .withColumns({f"_{kind}": values(kind) for kind in names_of})
+        .selectExpr(*lines.columns, "problem", *columns)
     )
 
 
@@ -72,15 +90,6 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", F.explode(F.array(record_fields(F.col("line_text")))))
 
 
-def typed_values(types: dict[str, str]) -> dict[str, Column]:
-    """Typed columns from the `values` that `read_records` gives for the keys of `types`."""
-    values = F.col("values")
-    return {
-        name: typed_field(values[position], data_type).alias(name)
-        for position, (name, data_type) in enumerate(types.items())
-    }
-
-
 def validate_folders(lines: DataFrame, required: dict[str, Sequence[str]]) -> DataFrame:
     """Per folder and required file: its `status`, `absent_columns`, `data_lines`, `folder_ok`."""
     header = F.when(F.col("line_no") == 1, record_fields(F.col("line_text")))
@@ -131,7 +140,7 @@ def infer_types(
         .otherwise(3)
     )
     observed = (
-        _with_fields(lines.join(widths, FILE))
+        _with_fields(salted_join(lines, widths, FILE, "line_no"))
         .where(spare >= 0)
         .withColumn("fields", F.concat("fields", F.array_repeat(F.lit(""), spare)))
         .select(*FILE, F.posexplode("fields").alias("position", "field"))

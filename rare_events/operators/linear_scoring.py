@@ -1,56 +1,93 @@
-"""Scoring with a linear model that is stored as a table of named features.
-
-The table has `slot`, `feature`, `coefficient` and, for numeric features, `center` and `spread`.
-It is joined to the rows and never collected, so it may be of any width. Pass it as a stored
-table: Spark then broadcasts it if it is small, and otherwise splits the frequent features.
-"""
+"""Scoring with a linear model that is stored as a table of named features."""
 
+import json
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rare_events.functions.levels import feature_name
+from rare_events.frames import quoted
+from rare_events.functions.levels import feature_name, level_text
 from rare_events.operators.columns import Roles
+from rare_events.operators.explain import active_coefficients
+from rare_events.operators.ordering import top_rows
 from rare_events.operators.preprocess import entries
+from rare_events.workspace import materialize
+
 
+class LinearModel:
+    """An intercept and a table of `slot`, `feature`, `coefficient`, `center` and `spread`.
 
-def contributions(
-    rows: DataFrame, roles: Roles, keys: Sequence[str], features: DataFrame
-) -> DataFrame:
-    """Each row's terms of the log-odds: `slot`, `feature` and `contribution`.
+    A feature is named as a numeric variable or as `<variable>_<level>`. A missing number, a
+    feature without usable scaling and an unknown level all add 0; a repeated name counts each time.
 
-    A missing number, a feature without usable scaling and an unknown level all contribute 0.
+    With at most `inline_limit` active features the model becomes one expression per row. A wider
+    one is joined to the rows and never collected.
     """
-    scaled = F.try_divide(F.col("value") - F.col("center"), "spread")
-    value = F.when(F.col("level").isNull(), scaled).otherwise(1.0)
-    contribution = F.zeroifnull(F.col("coefficient") * value)
-    return (
-        entries(rows, roles, keys)
-        .withColumn("feature", feature_name("variable", "level"))
-        .join(features, "feature", "left")
-        .select(*keys, "slot", "feature", contribution.alias("contribution"))
-    )
-
-
-def log_odds(terms: DataFrame, keys: Sequence[str], intercept: float) -> DataFrame:
-    """Sum `contributions` to each row's `log_odds`."""
-    return terms.groupBy(*keys).agg((F.sum("contribution") + intercept).alias("log_odds"))
-
-
-def top_reasons(terms: DataFrame, keys: Sequence[str], intercept: float, k: int) -> DataFrame:
-    """For each row with positive log-odds, its `k` largest positive terms, by `reason_rank`."""
-    contribution = F.col("contribution")
-    largest_first = Window.partitionBy(*keys).orderBy(contribution.desc(), "slot")
-    whole_row = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        terms.where(contribution != 0)
-        .withColumns(
-            {
-                "log_odds": F.sum(contribution).over(whole_row) + intercept,
-                "reason_rank": F.row_number().over(largest_first),
-            }
+
+    def __init__(self, intercept: float, features: DataFrame, inline_limit: int = 1_000):
+        used = features.select("slot", "feature", "coefficient", "center", "spread")
+        self.intercept = intercept
+        self.features = materialize(active_coefficients(used))
+        first = self.features.take(inline_limit + 1)
+        self._inline = sorted(first) if len(first) <= inline_limit else None
+
+    def with_log_odds(self, rows: DataFrame, roles: Roles, key: str) -> DataFrame:
+        """Add `log_odds` to rows that have a unique, non-null `key`."""
+        if self._inline is not None:
+            terms = (self._term(rows, name, name in roles.numeric) for name in roles.variables)
+            # As a chain of additions the terms would fuse into a method too large to optimise.
+            log_odds = F.aggregate(
+                F.array(F.lit(self.intercept), *(term for term in terms if term is not None)),
+                F.lit(0.0),
+                lambda total, term: total + F.zeroifnull(term),
+            )
+            return rows.withColumn("log_odds", log_odds)
+        sums = self.contributions(rows, roles, [key]).groupBy(key).sum("contribution")
+        with_sums = rows.join(sums.toDF(key, "log_odds"), key, "left")
+        return with_sums.withColumn("log_odds", F.zeroifnull("log_odds") + self.intercept)
+
+    def contributions(self, rows: DataFrame, roles: Roles, keep: Sequence[str]) -> DataFrame:
+        """Each row's terms of the log-odds: `slot`, `feature` and `contribution`."""
+        scaled = F.try_divide(F.col("value") - F.col("center"), "spread")
+        value = F.when(F.col("level").isNull(), F.zeroifnull(scaled)).otherwise(1.0)
+        return (
+            entries(rows, roles, keep)
+            .withColumn("feature", feature_name("variable", "level"))
+            .join(self.features, "feature")
+            .select(*keep, "slot", "feature", (F.col("coefficient") * value).alias("contribution"))
         )
-        .where((F.col("log_odds") > 0) & (contribution > 0) & (F.col("reason_rank") <= k))
-        .select(*keys, "reason_rank", "feature", "contribution")
-    )
+
+    def top_reasons(self, rows: DataFrame, roles: Roles, key: str, k: int) -> DataFrame:
+        """For each row with positive log-odds, its `k` largest positive terms by `reason_rank`."""
+        flagged = self.with_log_odds(rows, roles, key).where(F.col("log_odds") > 0)
+        raising = self.contributions(flagged, roles, [key]).where(F.col("contribution") > 0)
+        reasons = top_rows(raising, [key], [F.desc("contribution"), "slot"], "reason_rank", k)
+        return reasons.select(key, "reason_rank", "feature", "contribution")
+
+    def _term(self, rows: DataFrame, variable: str, numeric: bool) -> Column | None:
+        """What one variable adds to the log-odds; None if it has no active feature."""
+        value = F.col(quoted(variable))
+        if numeric:
+            scaled = [
+                (own.coefficient / own.spread, own.center)
+                for own in self._inline
+                if own.feature == variable and own.spread and own.center is not None
+            ]
+            if not scaled:
+                return None
+            # Features that repeat a name add up to one straight line.
+            origin = scaled[0][1]
+            at_origin = sum(slope * (origin - center) for slope, center in scaled)
+            return (value - origin) * sum(slope for slope, _ in scaled) + at_origin
+
+        by_level = Counter()
+        for own in self._inline:
+            if own.feature.startswith(f"{variable}_"):
+                by_level[own.feature.removeprefix(f"{variable}_")] += own.coefficient
+        if not by_level:
+            return None
+        coefficients = F.from_json(F.lit(json.dumps(by_level)), "map<string, double>")
+        level = level_text(value, rows.schema[variable].dataType)
+        return F.try_element_at(coefficients, level)

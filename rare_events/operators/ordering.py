@@ -42,7 +42,8 @@ def running_totals(
     running = {
         f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in amounts
     }
-    joined = ranged.select("*", piece).join(offsets, "_piece")
+    # Every row has an offset; the left join only keeps the planner from broadcasting the rows.
+    joined = ranged.select("*", piece).join(offsets, "_piece", "left")
     return joined.withColumns(running).drop("_piece", "_range")
 
 

@@ -1,28 +1,55 @@
 """Mean filling, scaling and one-hot encoding, with the learned state kept as a table.
 
-All operators here read rows in `columns.model_input` form. Nothing is collected except the
-means and deviations of the numeric variables, so a vocabulary may be of any size.
+Nothing is collected except the means and deviations of the numeric variables, so a vocabulary
+may be of any size.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegralType
 
 from rare_events.frames import local_table, quoted
-from rare_events.functions.levels import feature_name
+from rare_events.functions.levels import MISSING_LEVEL, feature_name, level_text
+from rare_events.functions.parsing import finite
 from rare_events.operators.columns import Roles
 from rare_events.operators.ordering import rank_rows
 from rare_events.workspace import checkpoint, materialize
 
+# Stacked values keep their type, each in a lane of its own, so that one expression can turn all
+# categories into text. One per variable would make the generated code too large to optimise.
+_LANES = {"value": "DOUBLE", "_whole": "BIGINT", "_fraction": "DOUBLE", "_text": "STRING"}
+
 
 def entries(rows: DataFrame, roles: Roles, keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and `variable`, with a `value` if it is numeric, otherwise a `level`."""
-    cells = [f"CAST(NULL AS STRING), {quoted(name)}" for name in roles.numeric]
-    cells += [f"{quoted(name)}, CAST(NULL AS DOUBLE)" for name in roles.categorical]
-    names = (name.replace("\\", "\\\\").replace("'", "\\'") for name in roles.variables)
-    stacked = ", ".join(f"'{name}', {cell}" for name, cell in zip(names, cells))
-    return rows.selectExpr(*keep, f"stack({len(cells)}, {stacked}) AS (variable, level, value)")
+    types = {field.name: field.dataType for field in rows.schema}
+
+    def cell(name: str) -> str:
+        if name in roles.numeric:
+            own = "value"
+        elif isinstance(types[name], IntegralType):
+            own = "_whole"
+        else:
+            own = "_fraction" if isinstance(types[name], DoubleType) else "_text"
+        label = name.replace("\\", "\\\\").replace("'", "\\'")
+        lanes = (
+            f"CAST({quoted(name) if lane == own else 'NULL'} AS {kind}) AS {lane}"
+            for lane, kind in _LANES.items()
+        )
+        return f"struct('{label}' AS variable, {', '.join(lanes)})"
+
+    stacked = f"inline(array({', '.join(map(cell, roles.variables))}))"
+    level = F.coalesce(
+        F.col("_whole").cast("string"), "_text", level_text(F.col("_fraction"), DoubleType())
+    )
+    return rows.selectExpr(*keep, stacked).select(
+        *keep,
+        "variable",
+        F.when(~F.col("variable").isin(list(roles.numeric)), level).alias("level"),
+        finite(F.col("value")).alias("value"),
+    )
 
 
 def moments() -> list[Column]:
@@ -189,7 +216,7 @@ def _pool(rows: DataFrame, summaries: str) -> DataFrame:
     ).withColumn("spread", spread)
 
 
-def describe_variables(rows: DataFrame, roles: Roles, missing_level: str) -> DataFrame:
+def describe_variables(rows: DataFrame, roles: Roles) -> DataFrame:
     """Per variable: its position, role, rows, missing values and number of encoded features."""
     listed = local_table(
         rows.sparkSession,
@@ -199,7 +226,7 @@ def describe_variables(rows: DataFrame, roles: Roles, missing_level: str) -> Dat
         ],
         "variable string, variable_no int, feature_role string",
     )
-    missing = F.coalesce(F.col("level") == missing_level, F.col("value").isNull())
+    missing = F.coalesce(F.col("level") == MISSING_LEVEL, F.col("value").isNull())
     counted = (
         entries(rows, roles)
         .groupBy("variable", "level", missing.alias("missing"))

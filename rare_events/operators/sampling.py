@@ -103,13 +103,14 @@ def shuffle_each(
     )
     ring = Window.partitionBy("repeat", "_group").orderBy("_draw", key)
     values = F.struct(*map(quoted, variables))
+    next_values = F.coalesce(F.lead(values).over(ring), F.first(values).over(ring))
     donor, position = F.col("_donor"), F.col("_position")
     swapped = {
         name: F.when(position == index, donor[name]).otherwise(F.col(quoted(name)))
         for index, name in enumerate(variables)
     }
     return (
-        dealt.withColumn("_donor", F.coalesce(F.lead(values).over(ring), F.first(values).over(ring)))
+        dealt.withColumn("_donor", next_values)
         .select("*", F.posexplode(F.lit(list(variables))).alias("_position", "variable"))
         .withColumns(swapped)
         .drop("_draw", "_group", "_donor", "_position")

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rare_events.operators.joins import salted_join
 from rare_events.operators.ordering import running_totals, top_rows
-from rare_events.workspace import materialize
 
 # Means this close differ only by floating-point error and count as tied.
 TIE_TOLERANCE = 1e-12
@@ -31,8 +31,8 @@ def summarise_folds(candidates: DataFrame, scores: str) -> DataFrame:
 
 def best_candidates(summarised: DataFrame, by: Sequence[str], number: str) -> DataFrame:
     """Each search's winner: the first of the candidates tied for the highest `mean`."""
-    highest = materialize(summarised.groupBy(*by).agg(F.max("mean").alias("_highest")))
-    leading = summarised.join(highest, list(by)).where(
+    highest = summarised.groupBy(*by).agg(F.max("mean").alias("_highest"))
+    leading = salted_join(summarised, highest, by, number).where(
         F.col("mean") + TIE_TOLERANCE >= F.col("_highest")
     )
     return top_rows(leading, by, [number], "_place", 1).drop("_highest", "_place")

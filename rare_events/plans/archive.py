@@ -1,6 +1,5 @@
 """Explaining earlier analyses from their archive, and scoring with the newest archived lasso."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +7,17 @@ from pyspark.sql import functions as F
 
 from rare_events.functions.levels import parent_feature
 from rare_events.functions.numeric import logistic
-from rare_events.operators import explain, linear_scoring, selection
+from rare_events.operators import explain, selection
 from rare_events.operators.columns import Roles
+from rare_events.operators.joins import salted_join
+from rare_events.operators.linear_scoring import LinearModel
 from rare_events.operators.ordering import rank_rows
 from rare_events.plans.collisions import KEY, TOP_VARIABLES
-from rare_events.plans.preparation import read_model_input
+from rare_events.plans.preparation import read_model_table
 from rare_events.plans.reports import PROBABILITY
 from rare_events.sources.sinks import write_table
 from rare_events.sources.tables import read_table
-from rare_events.workspace import materialize, new_folder
+from rare_events.workspace import new_folder
 
 RUN = ["run_id"]
 
@@ -25,48 +26,42 @@ class ArchivedLasso(NamedTuple):
     """An archived run's lasso. An empty archive gives one without a `run_id` that scores no row."""
 
     run_id: int | None
-    intercept: float
-    features: DataFrame
+    model: LinearModel
 
-    def contributions(self, rows: DataFrame, roles: Roles, keys: Sequence[str]) -> DataFrame:
-        """Each row's terms of the log-odds."""
-        rows = rows.where(F.lit(self.run_id is not None))
-        return linear_scoring.contributions(rows, roles, keys, self.features)
-
-    def score(self, rows: DataFrame, roles: Roles, keys: Sequence[str]) -> DataFrame:
-        """The `keys` of each row with its fatal probability and class."""
-        terms = self.contributions(rows, roles, keys)
+    def score(self, rows: DataFrame, roles: Roles, key: str) -> DataFrame:
+        """Add the `run_id`, fatal probability and class to rows that have a unique `key`."""
         log_odds = F.col("log_odds")
-        return linear_scoring.log_odds(terms, keys, self.intercept).select(
-            *keys,
-            logistic(log_odds).alias(PROBABILITY),
-            (log_odds > 0).cast("int").alias("predicted_class"),
+        return self.model.with_log_odds(self._scorable(rows), roles, key).withColumns(
+            {
+                "run_id": F.lit(self.run_id).cast("long"),
+                PROBABILITY: logistic(log_odds),
+                "predicted_class": (log_odds > 0).cast("int"),
+            }
         )
 
+    def reasons(self, rows: DataFrame, roles: Roles, key: str, k: int) -> DataFrame:
+        """The `k` features that most raise the risk of each row that is predicted fatal."""
+        return self.model.top_reasons(self._scorable(rows), roles, key, k)
 
-def newest_lasso(runs: DataFrame, run_features: DataFrame) -> ArchivedLasso:
-    """The lasso of the run that finished last; of simultaneous runs, the highest `run_id`."""
-    latest_first = runs.orderBy(F.desc("finished_at"), F.desc("run_id"))
-    run_id, intercept = latest_first.select("run_id", "intercept").first() or (None, 0.0)
-    own = explain.active_coefficients(run_features.where(F.col("run_id") == F.lit(run_id)))
-    features = materialize(own.select("slot", "feature", "coefficient", "center", "spread"))
-    return ArchivedLasso(run_id, intercept, features)
+    def _scorable(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.lit(self.run_id is not None))
 
 
 def read_newest_lasso(spark: SparkSession, data_dir: str) -> ArchivedLasso:
-    """`newest_lasso` of a data folder's archive."""
+    """The lasso of the run that finished last; of simultaneous runs, the highest `run_id`."""
     runs = read_table(spark, data_dir, "analysis_run")
-    return newest_lasso(runs, read_table(spark, data_dir, "run_feature"))
+    latest_first = runs.orderBy(F.desc("finished_at"), F.desc("run_id"))
+    run_id, intercept = latest_first.select("run_id", "intercept").first() or (None, 0.0)
+    features = read_table(spark, data_dir, "run_feature").where(F.col("run_id") == F.lit(run_id))
+    return ArchivedLasso(run_id, LinearModel(intercept, features))
 
 
 def _features_with_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive stores only encoded names, so each `variable` is found from its run's lists."""
     names = F.col("numeric_features"), F.col("categorical_features")
-    return (
-        read_table(spark, data_dir, "run_feature")
-        .join(read_table(spark, data_dir, "analysis_run"), RUN, "left")
-        .withColumn("variable", parent_feature(F.col("feature"), *names))
-    )
+    features, runs = (read_table(spark, data_dir, name) for name in ("run_feature", "analysis_run"))
+    with_lists = salted_join(features, runs, RUN, "slot", "left")
+    return with_lists.withColumn("variable", parent_feature(F.col("feature"), *names))
 
 
 def odds_ratio_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,18 +114,14 @@ def stored_lasso_scoring(
 ) -> DataFrame:
     """Score every collision with the newest archived lasso and write `lasso_scores`."""
     output_dir = output_dir or new_folder(spark, "stored_lasso_scoring")
-    lasso = read_newest_lasso(spark, data_dir)
-    scores = lasso.score(*read_model_input(spark, data_dir), [KEY]).select(
-        KEY, F.lit(lasso.run_id).cast("long").alias("run_id"), PROBABILITY, "predicted_class"
-    )
+    scored = read_newest_lasso(spark, data_dir).score(*read_model_table(spark, data_dir), KEY)
+    scores = scored.select(KEY, "run_id", PROBABILITY, "predicted_class")
     return write_table(scores, f"{output_dir}/lasso_scores")
 
 
 def score_contributions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Give the features that most raise the risk of each collision the newest lasso flags."""
-    lasso = read_newest_lasso(spark, data_dir)
-    terms = lasso.contributions(*read_model_input(spark, data_dir), [KEY])
-    return linear_scoring.top_reasons(terms, [KEY], lasso.intercept, k)
+    return read_newest_lasso(spark, data_dir).reasons(*read_model_table(spark, data_dir), KEY, k)
 
 
 JOBS = (

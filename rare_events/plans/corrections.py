@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rare_events.operators.upsert import latest_versions, newer_versions, replace_rows
 from rare_events.plans.collisions import KEY, UPDATE_VERSION
-from rare_events.plans.preparation import build_model_table, child_rollups_for, linked_model_table
+from rare_events.plans.preparation import linked_model_table, update_model_table
 from rare_events.sources.batch_tables import KeyedTable
 from rare_events.sources.tables import read_linked, read_table
 from rare_events.workspace import materialize, new_folder
@@ -92,8 +92,8 @@ def model_table_refresh(
     updates = read_table(spark, data_dir, "collision_update")
     changes = _unapplied(updates, table.read()).drop("previous")
     if not changes.isEmpty():
-        rollups = child_rollups_for(changes, tables.casualty, tables.vehicle)
-        table.upsert(build_model_table(changes, rollups, UPDATE_VERSION), table.next_batch())
+        rebuilt, _ = update_model_table(changes, tables.casualty, tables.vehicle)
+        table.upsert(rebuilt, table.next_batch())
     return table.read().drop("received_at")
 
 

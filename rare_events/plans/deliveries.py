@@ -28,7 +28,9 @@ _ANALYSIS_COLUMNS = (
     "latitude",
     *(measure.column for measure in collisions.CASUALTY_ROLLUPS + collisions.VEHICLE_ROLLUPS),
 )
-_QUARANTINE_SCHEMA = "folder string, file_name string, line_no long, line_text string, problem string"
+_QUARANTINE_SCHEMA = (
+    "folder string, file_name string, line_no long, line_text string, problem string"
+)
 
 
 def _all_types() -> dict[str, str]:
@@ -48,7 +50,6 @@ class DeliveryTables:
     """One typed table per kind of file, and a quarantine for lines that cannot be read."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.columns = csv_lines.typed_values(_all_types())
         self.quarantine = BatchTable(spark, f"{path}/quarantine", _QUARANTINE_SCHEMA)
         self.typed = {}
         for table in FILE_NAMES:
@@ -58,11 +59,12 @@ class DeliveryTables:
 
     def load(self, lines: DataFrame, headers: DataFrame, batch: int) -> DataFrame:
         """Parse data lines once, store each in its table as one batch, and return the records."""
-        records = materialize(csv_lines.read_records(lines, headers, list(self.columns)))
+        rejected = F.col("problem").isNotNull()
+        records = csv_lines.read_records(lines, headers, _all_types())
+        records = materialize(records.withColumn("line_text", F.when(rejected, F.col("line_text"))))
         for name, table in self.typed.items():
-            own = (self.columns[column] for column in csv_types(name))
-            table.write(_loaded(records, name).select("folder", "line_no", *own), batch)
-        self.quarantine.write(records.where(F.col("problem").isNotNull()), batch)
+            table.write(_loaded(records, name), batch)
+        self.quarantine.write(records.where(rejected), batch)
         return records
 
 
@@ -104,8 +106,7 @@ def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None
     store = FolderStore(spark, output_dir or new_folder(spark, "csv_ingest"))
     records = store.load(read_table(spark, data_dir, "csv_line"))
     status = F.when(F.col("problem").isNull(), "loaded").otherwise("rejected")
-    values = (store.tables.columns[name] for name in _ANALYSIS_COLUMNS)
-    return records.select(*csv_lines.FILE, "line_no", status.alias("status"), *values)
+    return records.select(*csv_lines.FILE, "line_no", status.alias("status"), *_ANALYSIS_COLUMNS)
 
 
 def csv_folder_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +143,7 @@ def csv_linked_rollups(
     wanted = expected_files(lines)
     data_lines = use_all_cores(csv_lines.data_lines(wanted)).join(skipped, "folder", "left_anti")
     records = materialize(
-        csv_lines.read_records(data_lines, csv_lines.headers(wanted), list(types)).select(
-            *csv_lines.FILE, "line_no", "problem", *csv_lines.typed_values(types).values()
-        )
+        csv_lines.read_records(data_lines, csv_lines.headers(wanted), types).drop("line_text")
     )
     keys = ["folder", KEY]
     rollups = roll_up(

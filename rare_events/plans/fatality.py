@@ -9,7 +9,7 @@ from rare_events.operators.preprocess import entries
 from rare_events.operators.rollup import attach_rollups
 from rare_events.operators.sampling import class_sizes
 from rare_events.plans.collisions import KEY, TARGET, UNKNOWN_CODE, is_fatal
-from rare_events.plans.preparation import casualty_rollup, linked_model_table, read_model_input
+from rare_events.plans.preparation import casualty_rollup, linked_model_table, read_model_table
 from rare_events.sources.tables import read_linked, read_table
 
 _DRIVER_TRAITS = ["age_band_of_driver", "sex_of_driver", "driver_imd_decile"]
@@ -39,7 +39,7 @@ def fatality_by_time_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fatality_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every category level's fatality rate and its odds ratio against the other levels."""
-    rows, roles = read_model_input(spark, data_dir)
+    rows, roles = read_model_table(spark, data_dir)
     # Only the label is needed here, so Spark leaves the child tables out of this count.
     sizes = class_sizes(rows, TARGET)
     fatal = F.col("n_fatal").cast("double")

@@ -5,7 +5,6 @@ Where a job holds rows out, it learns from the collisions before `first_held_out
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rare_events.functions.levels import MISSING_LEVEL
 from rare_events.operators import preprocess
 from rare_events.plans.collisions import (
     FATAL_NAMES,
@@ -15,21 +14,20 @@ from rare_events.plans.collisions import (
     YEAR,
     is_held_out,
 )
-from rare_events.plans.preparation import read_model_input, stored_model_input
+from rare_events.plans.preparation import read_model_table, stored_model_table
 from rare_events.workspace import materialize
 
 
 def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the model's variables with their roles, missing counts and encoded widths."""
-    rows, roles = read_model_input(spark, data_dir)
-    return preprocess.describe_variables(rows, roles, MISSING_LEVEL)
+    return preprocess.describe_variables(*read_model_table(spark, data_dir))
 
 
 def standardize_numeric(
     spark: SparkSession, data_dir: str, first_held_out_year: int = FIRST_HELD_OUT_YEAR
 ) -> DataFrame:
     """Fill and scale every collision's numbers with the earlier years' means and deviations."""
-    rows, roles = read_model_input(spark, data_dir)
+    rows, roles = read_model_table(spark, data_dir)
     held_out = is_held_out(first_held_out_year).alias("held_out")
     numbers = materialize(rows.select(KEY, held_out, *roles.numeric))
     return preprocess.standardize(numbers, numbers.where("NOT held_out"), roles.numeric)
@@ -39,7 +37,7 @@ def encoded_feature_names(
     spark: SparkSession, data_dir: str, first_held_out_year: int = FIRST_HELD_OUT_YEAR
 ) -> DataFrame:
     """List every encoded column with its slot, name, variable, level and training rows."""
-    rows, roles = read_model_input(spark, data_dir)
+    rows, roles = read_model_table(spark, data_dir)
     features = preprocess.learn_features(rows.where(~is_held_out(first_held_out_year)), roles)
     numbered = preprocess.assign_slots(features.drop("center", "spread"), roles)
     return numbered.select("slot", "feature", "variable", "level", "n_rows")
@@ -49,7 +47,7 @@ def linear_design_matrix(
     spark: SparkSession, data_dir: str, first_held_out_year: int = FIRST_HELD_OUT_YEAR
 ) -> DataFrame:
     """Encode every collision for the linear model, as sparse entries with scaled numbers."""
-    rows, roles = stored_model_input(spark, data_dir)
+    rows, roles = stored_model_table(spark, data_dir)
     features = preprocess.learn_features(rows.where(~is_held_out(first_held_out_year)), roles)
     numbered = preprocess.assign_slots(features, roles)
     matrix = preprocess.design_matrix(rows, numbered, roles, [KEY], scaled=True)
@@ -60,7 +58,7 @@ def tree_design_matrix(
     spark: SparkSession, data_dir: str, first_held_out_year: int = FIRST_HELD_OUT_YEAR
 ) -> DataFrame:
     """Encode every collision for the forest, as sparse entries with filled, unscaled numbers."""
-    rows, roles = stored_model_input(spark, data_dir)
+    rows, roles = stored_model_table(spark, data_dir)
     features = preprocess.learn_features(rows.where(~is_held_out(first_held_out_year)), roles)
     matrix = preprocess.design_matrix(rows, features, roles, [KEY], scaled=False)
     return matrix.select(KEY, "feature", "value")
@@ -68,7 +66,7 @@ def tree_design_matrix(
 
 def fold_preprocessing_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the means, deviations and vocabulary sizes learned when each year is left out."""
-    rows, roles = read_model_input(spark, data_dir)
+    rows, roles = read_model_table(spark, data_dir)
     state = preprocess.leave_one_out_state(rows, roles, YEAR)
     return state.withColumnRenamed(YEAR, "held_out_year")
 
@@ -77,7 +75,7 @@ def unseen_level_report(
     spark: SparkSession, data_dir: str, first_held_out_year: int = FIRST_HELD_OUT_YEAR
 ) -> DataFrame:
     """List the held-out levels that the encoding turns into all zeros, and their collisions."""
-    rows, roles = read_model_input(spark, data_dir)
+    rows, roles = read_model_table(spark, data_dir)
     marked = rows.withColumn("held_out", is_held_out(first_held_out_year))
     unseen = preprocess.unseen_levels(marked, roles, "held_out", TARGET)
     return unseen.withColumnsRenamed(FATAL_NAMES)

@@ -9,6 +9,7 @@ from rare_events.frames import quoted, union_all, use_all_cores
 from rare_events.functions import parsing, temporal
 from rare_events.operators import columns, comparison, sampling
 from rare_events.operators.columns import Roles
+from rare_events.operators.joins import rows_for_keys
 from rare_events.operators.rollup import attach_rollups, roll_up
 from rare_events.plans import collisions
 from rare_events.plans.collisions import FIRST_HELD_OUT_YEAR, KEY, SEED, TARGET, YEAR, is_fatal
@@ -16,6 +17,9 @@ from rare_events.sources.sinks import write_csv, write_table
 from rare_events.sources.tables import LinkedTables, read_linked, read_table
 from rare_events.workspace import materialize, new_folder
 
+# Columns that jobs add beside the variables, and that must not overwrite one.
+_WORKING_COLUMNS = {"actual", "split", "fold", "held_out", "repeat", "variable", "log_odds"}
+
 
 def child_rollups(casualty: DataFrame, vehicle: DataFrame) -> DataFrame:
     """The eight roll-ups per collision key."""
@@ -26,44 +30,43 @@ def child_rollups(casualty: DataFrame, vehicle: DataFrame) -> DataFrame:
     )
 
 
-def child_rollups_for(records: DataFrame, casualty: DataFrame, vehicle: DataFrame) -> DataFrame:
-    """`child_rollups` for just the keys of some stored records, which may repeat a key.
-
-    If the records are few, Spark filters the children before aggregating them. The result is
-    stored, which lets Spark split a hot key when it is joined back to the records.
-    """
-    return materialize(child_rollups(casualty, vehicle).join(records.select(KEY), KEY, "left_semi"))
+def _parsed_times() -> dict[str, Column]:
+    return {
+        "_date": parsing.parse_date(F.col("date")),
+        "hour_of_day": parsing.hour_of_day(F.col("time")),
+    }
 
 
-def time_variables() -> dict[str, Column]:
-    """The variables that come from a collision's raw `time` and `date` text."""
-    hour = parsing.hour_of_day(F.col("time"))
-    date = parsing.parse_date(F.col("date"))
+def _time_variables() -> dict[str, Column]:
+    """The variables that follow from `_parsed_times`, kept apart so that text is parsed once."""
+    date = F.col("_date")
     return {
-        "hour_of_day": hour,
-        "time_band": temporal.time_band(hour),
+        "time_band": temporal.time_band(F.col("hour_of_day")),
         "day_of_week": temporal.day_of_week(date),
         "month": F.month(date),
         "is_weekend": temporal.is_weekend(date),
     }
 
 
-def build_model_table(records: DataFrame, rollups: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def build_model_table(
+    records: DataFrame, rollups: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per collision record: key, label, typed variables and then the `keep` columns.
 
     Any column of `records` that is neither dropped nor kept becomes a categorical variable.
     """
     columns.require_columns(records, collisions.REQUIRED["collision"], "collision")
-    times = time_variables()
-    derived = records.withColumns({TARGET: is_fatal()} | times)
+    times = _time_variables()
+    parsed = records.withColumns({TARGET: is_fatal()} | _parsed_times())
     dropped = {*collisions.DROPPED["collision"], "date", "time"} - set(keep)
-    parents = columns.drop_columns(derived, dropped).drop(*collisions.ROLLUP_NAMES)
+    parents = columns.drop_columns(parsed, dropped).drop(*collisions.ROLLUP_NAMES)
     parents = columns.coerce_numeric(parents, collisions.REPORTED_NUMBERS)
+    table = attach_rollups(parents, rollups, [KEY]).withColumns(times)
 
     first = [KEY, TARGET, *collisions.REPORTED_NUMBERS]
-    last = [*collisions.ROLLUP_NAMES, *times, *keep]
-    conditions = [name for name in parents.columns if name not in first + last]
-    return attach_rollups(parents, rollups, [KEY]).select(*first, *map(quoted, conditions), *last)
+    last = [*collisions.ROLLUP_NAMES, "hour_of_day", *times, *keep]
+    conditions = [name for name in parents.columns if name not in {*first, *last, "_date"}]
+    return table.selectExpr(*map(quoted, first + conditions + last))
 
 
 def linked_model_table(tables: LinkedTables, keep: Sequence[str] = ()) -> DataFrame:
@@ -77,27 +80,27 @@ def roles_of(table: DataFrame, kept: Sequence[str] = ()) -> Roles:
     return columns.feature_roles(table, collisions.NUMERIC, (*collisions.NEVER_VARIABLES, *kept))
 
 
-def read_model_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Roles]:
-    """All collisions in the form that encoders and models read, with key, label and year."""
+def read_model_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Roles]:
+    """The model table of a data folder, with each collision's year, and its variables."""
     table = linked_model_table(read_linked(spark, data_dir), keep=[YEAR])
-    roles = roles_of(table)
-    return columns.model_input(table, roles, [KEY, TARGET, YEAR]), roles
+    if taken := _WORKING_COLUMNS.intersection(name.lower() for name in table.columns):
+        raise ValueError(f"The jobs need these column names for themselves: {sorted(taken)}.")
+    return table, roles_of(table)
 
 
-def stored_model_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Roles]:
-    """`read_model_input`, computed once for jobs that pass over it several times."""
-    rows, roles = read_model_input(spark, data_dir)
+def stored_model_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Roles]:
+    """`read_model_table`, computed once for jobs that pass over it several times."""
+    rows, roles = read_model_table(spark, data_dir)
     return materialize(rows), roles
 
 
-def update_model_input(
+def update_model_table(
     updates: DataFrame, casualty: DataFrame, vehicle: DataFrame
 ) -> tuple[DataFrame, Roles]:
-    """Stored update messages in the form that models read, with `update_id` and key."""
-    rollups = child_rollups_for(updates, casualty, vehicle)
+    """The model table of stored update messages, with each `update_id`, and its variables."""
+    rollups = rows_for_keys(child_rollups(casualty, vehicle), updates, KEY)
     table = build_model_table(updates, rollups, collisions.UPDATE_VERSION)
-    roles = roles_of(table, collisions.UPDATE_VERSION)
-    return columns.model_input(table, roles, ["update_id", KEY]), roles
+    return table, roles_of(table, collisions.UPDATE_VERSION)
 
 
 def shape_of(split: DataFrame, roles: Roles) -> DataFrame:
@@ -127,17 +130,16 @@ def vehicle_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive hour, time band, weekday, month and weekend flag; bad text never stops the job."""
-    return read_table(spark, data_dir, "collision").select(
-        KEY,
-        parsing.parse_date(F.col("date")).alias("collision_date"),
-        *(variable.alias(name) for name, variable in time_variables().items()),
-    )
+    parsed, derived = _parsed_times(), _time_variables()
+    timed = read_table(spark, data_dir, "collision").withColumns(parsed).withColumns(derived)
+    return timed.select(KEY, *parsed, *derived).withColumnRenamed("_date", "collision_date")
 
 
 def model_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write `model_table`: one labelled row per collision, free of identifiers and outcome leaks."""
+    """Write `model_table`: a labelled row per collision, without identifiers or outcome leaks."""
     output_dir = output_dir or new_folder(spark, "model_table")
-    return write_table(linked_model_table(read_linked(spark, data_dir)), f"{output_dir}/model_table")
+    table = linked_model_table(read_linked(spark, data_dir))
+    return write_table(table, f"{output_dir}/model_table")
 
 
 def prepare_train_test(

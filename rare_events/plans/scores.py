@@ -36,7 +36,8 @@ def usable_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
-    return read_table(spark, data_dir, "collision").select(KEY, is_fatal().alias("actual"), *details)
+    collision = read_table(spark, data_dir, "collision")
+    return collision.select(KEY, is_fatal().alias("actual"), *details)
 
 
 def scored_outcomes(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:

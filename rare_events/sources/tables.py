@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rare_events.frames import quoted
@@ -40,12 +40,14 @@ def read_typed_csv(spark: SparkSession, path: str, types: dict[str, str]) -> Dat
     Inference would cost a second scan and read keys such as `20240E0000002` as numbers, and an
     explicit schema would bind by position. Part files with different headers are an error.
     """
+
+    def typed(name: str) -> Column:
+        kind = types.get(name, "string")
+        # Parsed in line, dozens of columns would fuse into a method too large to optimise.
+        return F.transform(F.array(quoted(name)), lambda own: typed_field(own, kind))[0].alias(name)
+
     text = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    typed = [
-        typed_field(F.col(quoted(name)), types.get(name, "string")).alias(name)
-        for name in text.columns
-    ]
-    return text.select(typed)
+    return text.select(*map(typed, text.columns))
 
 
 def stream_table(

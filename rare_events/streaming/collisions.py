@@ -12,7 +12,7 @@ from rare_events.plans.corrections import as_first_versions, winning_updates
 from rare_events.sources.batch_tables import KeyedTable
 from rare_events.sources.tables import LinkedTables, read_table, stream_table
 from rare_events.streaming.runner import Pace, follow
-from rare_events.workspace import checkpoint, materialize, new_folder
+from rare_events.workspace import materialize, new_folder
 
 
 def stream_linked_rollups(
@@ -70,7 +70,7 @@ def stream_corrected_daily_fatality(
 
     def apply(updates: DataFrame, batch: int) -> None:
         winners = materialize(winning_updates(updates), spark)
-        changes = checkpoint(newer_versions(winners, current.read(batch), KEY, UPDATE_VERSION))
+        changes = materialize(newer_versions(winners, current.read(batch), KEY, UPDATE_VERSION))
         replaced = changes.where(F.col("previous").isNotNull()).select("previous.*")
         current.upsert(changes, batch)
         daily.add(_daily_counts(changes).unionByName(_daily_counts(replaced, -1)), batch)

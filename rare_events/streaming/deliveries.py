@@ -31,9 +31,9 @@ class LineStore:
 
     def load(self, lines: DataFrame, batch: int) -> None:
         """Load one batch of lines, and the waiting lines whose header it brings."""
-        lines = materialize(lines, self.spark)
+        lines = materialize(use_all_cores(lines), self.spark)
         new_headers = self._headers.write(csv_lines.headers(lines), batch)
-        due = use_all_cores(csv_lines.data_lines(lines)).withColumn("waited", F.lit(False))
+        due = csv_lines.data_lines(lines).withColumn("waited", F.lit(False))
         if earlier := self.tables.quarantine.batches(before=batch):
             waiting = self.tables.quarantine.read(earlier).where(F.col("problem") == NO_HEADER)
             released = waiting.join(new_headers, FILE, "left_semi").select(lines.columns)
@@ -44,7 +44,7 @@ class LineStore:
         changes = records.groupBy(FILE).agg(
             F.count_if(loaded).alias("n_loaded"),
             (F.count_if(~loaded) - F.count_if("waited")).alias("n_rejected"),
-            F.count_if(loaded & self.tables.columns[KEY].isNull()).alias("n_keyless"),
+            F.count_if(loaded & F.col(KEY).isNull()).alias("n_keyless"),
         )
         # A file enters the ledger with its first line, even if that is only a header.
         self.ledger.add(union_all([changes, lines.select(FILE).distinct()]).fillna(0), batch)

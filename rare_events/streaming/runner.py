@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rare_events.workspace import temporary_tables
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,11 +35,17 @@ def follow(
     After a stop the last batch may come again under the same number, so `write_batch` must
     replace whatever it wrote for that number.
     """
+    spark = stream.sparkSession
+
+    def write_and_tidy(rows: DataFrame, batch: int) -> None:
+        with temporary_tables(spark):
+            write_batch(rows, batch)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _session_defaults(stream.sparkSession, _STATE_ON_DISK):
+    with _session_defaults(spark, _STATE_ON_DISK):
         query = (
             stream.writeStream.outputMode("update")
-            .foreachBatch(write_batch)
+            .foreachBatch(write_and_tidy)
             .option("checkpointLocation", f"{output_dir}/progress")
             .trigger(**trigger)
             .start()
@@ -54,9 +62,8 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     `dropDuplicates` would send all copies of a message to one task, while an aggregate combines
     them map-side. In a stream the current timestamp is the batch's, also when it is replayed.
     """
-    batch_time = F.current_timestamp()
     return (
-        messages.withColumn("_batch_time", batch_time)
+        messages.withColumn("_batch_time", F.current_timestamp())
         .groupBy(messages.columns)
         .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
         .where("_is_new")

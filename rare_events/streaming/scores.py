@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from rare_events.functions.numeric import is_probability
 from rare_events.functions.temporal import utc_week_start
+from rare_events.operators.joins import rows_for_keys
 from rare_events.operators.metrics import confusion_counts
 from rare_events.plans.archive import read_newest_lasso
 from rare_events.plans.collisions import KEY, is_fatal
-from rare_events.plans.preparation import update_model_input
+from rare_events.plans.preparation import update_model_table
 from rare_events.sources.batch_tables import BatchTable, KeyedTable
 from rare_events.sources.tables import read_table, stream_table
 from rare_events.streaming.runner import Pace, first_deliveries, follow
-from rare_events.workspace import checkpoint, materialize, new_folder
+from rare_events.workspace import materialize, new_folder
 
 _SCORES_SCHEMA = (
     "update_id long, collision_index string, predicted_proba_fatal double, predicted_class int"
@@ -35,8 +36,8 @@ def stream_lasso_scoring(
     scores = BatchTable(spark, f"{output_dir}/scores", _SCORES_SCHEMA)
 
     def score(messages: DataFrame, batch: int) -> None:
-        rows, roles = update_model_input(materialize(messages, spark), casualty, vehicle)
-        scores.write(lasso.score(rows, roles, ["update_id", KEY]), batch)
+        rows, roles = update_model_table(materialize(messages, spark), casualty, vehicle)
+        scores.write(lasso.score(rows, roles, "update_id"), batch)
 
     updates = stream_table(spark, data_dir, "collision_update", pace.files_per_batch)
     follow(first_deliveries(updates), output_dir, score, pace)
@@ -45,9 +46,10 @@ def stream_lasso_scoring(
 
 def weekly_counts(messages: DataFrame, collision: DataFrame) -> DataFrame:
     """Per model and UTC week: its messages, split into unusable ones and the confusion matrix."""
+    outcomes = rows_for_keys(collision.select(KEY, is_fatal().alias("outcome")), messages, KEY)
     valid = is_probability(F.col("score"))
     return (
-        messages.join(collision.select(KEY, is_fatal().alias("outcome")), KEY, "left")
+        messages.join(outcomes, KEY, "left")
         .withColumn("actual", F.when(valid, F.col("outcome")))
         .withColumn("week_start", utc_week_start(F.col("scored_at")))
         .groupBy(_WEEK)
@@ -72,7 +74,7 @@ def stream_score_monitor(
     weekly = KeyedTable(spark, f"{output_dir}/weekly_counts", _WEEKLY_SCHEMA, _WEEK)
 
     def count(messages: DataFrame, batch: int) -> None:
-        weekly.add(checkpoint(weekly_counts(materialize(messages, spark), collision)), batch)
+        weekly.add(materialize(weekly_counts(materialize(messages, spark), collision)), batch)
 
     log = stream_table(spark, data_dir, "score_log", pace.files_per_batch)
     follow(first_deliveries(log), output_dir, count, pace)

@@ -5,9 +5,16 @@ Everything lives under `spark.checkpoint.dir`, so losing an executor loses no da
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rare_events.sources import files
+
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
@@ -41,6 +48,19 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     as `reader`, because its own session may have adaptive execution switched off.
     """
     spark = reader or rows.sparkSession
-    path = new_folder(spark, "table")
+    path = f"{_temporary_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Put the tables that the block materializes in a new folder, and remove it afterwards."""
+    folder = new_folder(spark, "temporary")
+    previous = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(previous)
+        file_system, located = files.locate(spark, folder)
+        file_system.delete(located, True)

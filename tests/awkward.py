@@ -28,6 +28,7 @@ FEATURES = ["longitude", "latitude", "n_pedestrians", "mean_engine_cc", "number_
 FEATURES += ["speed_limit_1", "speed_limit_-1", "speed_limit_missing", "Speed_limit_1", "stray"]
 FEATURES += ["speed_limit", "junction_detail_1", "junction_detail_historic_1", "month_1 "]
 FEATURES += ["share_escooter_0.0", "mean_casualty_imd_1.5", "time_band_unknown", "roadXtype_1"]
+COEFFICIENTS = [0.0, 0.5, 0.5, -0.5, 1e-300, 1.25]
 
 FIELDS = ["1", "2", "3", "3.0", " 4 ", "1e1", "2.5", "-1", "2147483648", "9223372036854775808", ""]
 FIELDS += ["NA", '"NA"', '""', " NA", '"1"', '"a,b"', '"say ""hi"""', "two", "#N/A N/A", "1e999"]
@@ -81,6 +82,7 @@ def tables(template_dir: str) -> dict[str, pa.Table]:
 
 
 def _run(run_id: int) -> dict:
+    categorical = ["junction_detail_historic", "junction_detail", None, "speed_limit", "road_type"]
     return {
         "run_id": run_id,
         "finished_at": START - timedelta(days=run_id not in (2, 3)),
@@ -88,9 +90,7 @@ def _run(run_id: int) -> dict:
         "train_fatal": 10 * run_id,
         "intercept": -0.3,
         "numeric_features": ["longitude", "speed_limit_missing", None][:run_id],
-        "categorical_features": [
-            *("junction_detail_historic", "junction_detail", None, "speed_limit", "road_type")
-        ][: 2 * run_id - 2],
+        "categorical_features": categorical[: 2 * run_id - 2],
     }
 
 
@@ -101,7 +101,7 @@ def _features(chance: random.Random, run_id: int) -> list[dict]:
             "run_id": run_id,
             "slot": slot,
             "feature": name,
-            "coefficient": 0.0 if run_id == 1 else chance.choice([0.0, 0.5, 0.5, -0.5, 1e-300, 1.25]),
+            "coefficient": 0.0 if run_id == 1 else chance.choice(COEFFICIENTS),
             "importance": chance.choice([0.0, 0.1, 0.2, 0.3]),
             "center": chance.choice([None, 0.75, 1.5, 1.5]),
             "spread": chance.choice([None, 0.0, 2.0, 2.0, 0.5]),
@@ -169,7 +169,7 @@ def _csv_lines(chance: random.Random, schemas: dict[str, pa.Schema]) -> list[dic
         ("sparse", "vehicle.csv"): [None, ""],
         ("misnamed", "Vehicle.CSV"): [
             "whole,big,fraction,word,none,collision_index",
-            '+1,9223372036854775807,1,1,NA,5',
+            "+1,9223372036854775807,1,1,NA,5",
             '" 2 ",9223372036854775808,1.,one',
         ],
     }

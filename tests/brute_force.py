@@ -15,8 +15,8 @@ class Design:
         fitting = labels.index.isin(labels.index if fitting_keys is None else list(fitting_keys))
         numbers = entries[entries.level.isna()].pivot(columns="feature", values="value")
         numbers = numbers.fillna(numbers[fitting].mean()).loc[:, numbers[fitting].notna().any()]
-        constant = numbers[fitting].nunique() == 1
-        numbers = (numbers - numbers[fitting].mean()) / numbers[fitting].std(ddof=0).mask(constant, 1)
+        spreads = numbers[fitting].std(ddof=0).mask(numbers[fitting].nunique() == 1, 1)
+        numbers = (numbers - numbers[fitting].mean()) / spreads
         levels = entries[entries.level.notna()].assign(one=1.0)
         indicators = levels.pivot(columns="feature", values="one").fillna(0.0)
         self.all_rows = numbers.join(indicators.loc[:, indicators[fitting].any()])

@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run many tiny jobs, for which the JVM's optimising compiler only costs time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -44,12 +46,5 @@ def empty_dir(small_dir, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Plan as for large tables: no automatic broadcasts, and many partitions after a shuffle."""
-    with support.settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with support.settings(spark, support.AS_ON_A_CLUSTER):
         yield

@@ -25,6 +25,12 @@ TABLES = (
     "score_log",
 )
 
+# Plan as for large tables: no automatic broadcasts, and many partitions after a shuffle.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def read(data_dir, name) -> pa.Table:
     return pq.read_table(f"{data_dir}/{name}.parquet")

@@ -40,10 +40,11 @@ def test_approximate_auc_holds_for_crowded_and_tied_scores(spark):
         "flat": np.full(len(actual), 0.5),
     }
     table = pd.concat(
-        pd.DataFrame({"shape": name, "actual": actual, "score": own}) for name, own in shapes.items()
+        pd.DataFrame({"shape": name, "actual": actual, "score": shapes[name]}) for name in shapes
     )
-    for row in curves.approx_roc_auc(spark.createDataFrame(table).repartition(8), ["shape"]).collect():
-        assert row.roc_auc == pytest.approx(support.pairwise_auc(actual, shapes[row[0]]), abs=0.0025)
+    rows = curves.approx_roc_auc(spark.createDataFrame(table).repartition(8), ["shape"]).collect()
+    exact = {name: support.pairwise_auc(actual, own) for name, own in shapes.items()}
+    assert {row["shape"]: row.roc_auc for row in rows} == pytest.approx(exact, abs=0.0025)
 
 
 @ALL_TABLES
@@ -75,7 +76,8 @@ def test_quantiles(spark, tables, request):
 @ALL_TABLES
 def test_intervals_of_archived_models_surround_exact_estimates(spark, tables, request):
     data_dir = request.getfixturevalue(tables)
-    models = {key: own for key, own in archived_models(data_dir).items() if own.actual.nunique() == 2}
+    models = archived_models(data_dir)
+    models = {key: own for key, own in models.items() if own.actual.nunique() == 2}
     rows = sorted(scores.bootstrap_metric_intervals(spark, data_dir).collect())
     assert len(rows) == 2 * len(models)
     for row in rows:

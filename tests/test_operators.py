@@ -15,7 +15,8 @@ from rare_events.operators.columns import Roles
 
 
 def test_rollups_keep_the_null_rules(spark):
-    people = [("A", 3, -1), ("A", 3, 5), ("A", None, None), ("B", 1, None), ("Z", 3, 9), (None, 3, 1)]
+    people = [("A", 3, -1), ("A", 3, 5), ("A", None, None), ("B", 1, None)]
+    people += [("orphan", 3, 9), (None, 3, 1)]
     measures = [
         rollup.count_where("walking", "kind", 3),
         rollup.share_where("share", "kind", 3),
@@ -57,13 +58,9 @@ def test_filling_and_scaling(spark):
 
 
 def test_tables_and_vectors_encode_alike(spark):
-    roles = Roles(("n",), ("x",))
-
-    def table(rows):
-        return columns.model_input(local_table(spark, rows, "key int, n int, x int"), roles, ["key"])
-
-    fitting = table([(1, 1, 2), (2, 3, 10), (3, None, None)])
-    later = table([(4, 5, 2), (5, None, 7), (6, 0, None)])
+    roles, schema = Roles(("n",), ("x",)), "key int, n int, x int"
+    fitting = local_table(spark, [(1, 1, 2), (2, 3, 10), (3, None, None)], schema)
+    later = local_table(spark, [(4, 5, 2), (5, None, 7), (6, 0, None)], schema)
     expected = [[5, 0, 1, 0], [2, 0, 0, 0], [0, 0, 0, 1]]
 
     features = preprocess.assign_slots(preprocess.learn_features(fitting, roles), roles)
@@ -83,12 +80,14 @@ def test_tables_and_vectors_encode_alike(spark):
 def test_metrics_of_a_hand_worked_case(spark):
     rows = [(1, own) for own in (0.9, 0.8, 0.5)] + [(0, own) for own in (0.8, 0.6, 0.5, 0.2, 0.1)]
     scored = local_table(spark, rows, "actual int, score double")
-    assert tuple(metrics.binary_metrics(scored, []).first()) == pytest.approx((8, 3, 0.625, 2 / 3, 0.8))
+    measured = metrics.binary_metrics(scored, []).first()
+    assert tuple(measured) == pytest.approx((8, 3, 0.625, 2 / 3, 0.8))
     report = {row[0]: row[1:] for row in metrics.classification_report(scored, []).collect()}
     assert report["0"] == pytest.approx((0.75, 0.6, 2 / 3, 5))
     assert report["1"] == pytest.approx((0.5, 2 / 3, 4 / 7, 3))
     assert report["accuracy"] == (None, None, 0.625, 8)
-    assert (report["macro avg"][2], report["weighted avg"][2]) == pytest.approx((0.619048, 0.630952))
+    assert report["macro avg"][2] == pytest.approx(0.619048)
+    assert report["weighted avg"][2] == pytest.approx(0.630952)
 
 
 def test_influence_skips_variables_without_active_features(spark):
@@ -108,7 +107,9 @@ def test_influence_skips_variables_without_active_features(spark):
 def test_the_first_of_tied_candidates_wins():
     caught = {"first": (3, 2, 1), "second": (1, 2, 3), "third": (1, 1, 1)}
     trials = [
-        Trial(name, fold, None, 100, 10, own[fold]) for fold in range(3) for name, own in caught.items()
+        Trial(name, fold, None, 100, 10, own[fold])
+        for fold in range(3)
+        for name, own in caught.items()
     ]
     assert (Search(trials).best_params, Search(trials).mean_recall("second")) == ("first", 0.2)
 
@@ -119,8 +120,8 @@ def test_ordering_across_many_ranges(spark, as_on_a_cluster):
     rows = [(key, group, float(chance.integers(0, 400))) for key, group in enumerate(groups)]
     table = local_table(spark, rows, "key int, grp string, value double")
     order = [F.desc("value"), "key"]
-    totals = {row.key: row for row in ordering.running_totals(table, ["grp"], order, ["key"]).collect()}
-    ranks = {row.key: row.place for row in ordering.rank_rows(table, ["grp"], order, "place").collect()}
+    totals = sorted(ordering.running_totals(table, ["grp"], order, ["key"]).collect())
+    ranks = sorted(ordering.rank_rows(table, ["grp"], order, "place").collect())
     medians = dict(ordering.exact_median(table, ["grp"], "value", "median").collect())
 
     for group in set(groups):
@@ -128,5 +129,5 @@ def test_ordering_across_many_ranges(spark, as_on_a_cluster):
         keys = [row[0] for row in own]
         assert [totals[key].running_key for key in keys] == list(np.cumsum(keys))
         assert {totals[key].total_key for key in keys} == {sum(keys)}
-        assert [ranks[key] for key in keys] == list(range(1, len(keys) + 1))
+        assert [ranks[key].place for key in keys] == list(range(1, len(keys) + 1))
         assert medians[group] == statistics.median(row[2] for row in own)

@@ -84,7 +84,8 @@ def test_shuffling_permutes_one_variable_at_a_time(spark):
     ],
 )
 def test_choices_are_unrelated_to_year_and_place(spark, medium_dir, job, column, sides):
-    rows = job(spark, medium_dir).toPandas().merge(support.read(medium_dir, "collision").to_pandas())
+    collision = support.read(medium_dir, "collision").to_pandas()
+    rows = job(spark, medium_dir).toPandas().merge(collision)
     assert len(rows) == 10_000 and list(rows.target_fatal) == list(rows.collision_severity == 1)
     for side in sides:
         assert (rows[column] == side).sum() == 2_000

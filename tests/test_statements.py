@@ -1,9 +1,12 @@
 """Every job with an exact result agrees with its SQL statement, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
+
 import pytest
 
 from rare_events.cli import jobs
-from tests.support import assert_same_rows, stated
+from tests import support
 
 STREAM_STATEMENTS = {
     "stream_linked_rollups": "linked_rollups",
@@ -25,22 +28,23 @@ EXACT_JOBS = """
     csv_linked_rollups collision_upsert model_table_refresh
 """.split() + list(STREAM_STATEMENTS)
 
-pytestmark = pytest.mark.parametrize("name", EXACT_JOBS)
-
-
-def check(spark, data_dir, name) -> int:
-    expected = stated(data_dir, STREAM_STATEMENTS.get(name, name))
-    assert_same_rows(jobs()[name](spark, data_dir), expected)
-    return expected.num_rows
-
 
-def test_on_ordinary_tables(spark, medium_dir, name):
-    assert check(spark, medium_dir, name) > 0
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
+def outcomes(request, spark) -> SimpleNamespace:
+    """All jobs run on one set of tables, several at a time because each mostly waits for Spark."""
+    data_dir = request.getfixturevalue(request.param)
+    settings = support.AS_ON_A_CLUSTER if request.param == "awkward_dir" else {}
 
+    def run(name: str):
+        return jobs()[name](spark, data_dir).toArrow()
 
-def test_on_awkward_rows_with_shuffle_joins(spark, awkward_dir, as_on_a_cluster, name):
-    assert check(spark, awkward_dir, name) > 0
+    with support.settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        results = {name: pool.submit(run, name) for name in EXACT_JOBS}
+    return SimpleNamespace(data_dir=data_dir, results=results, empty=request.param == "empty_dir")
 
 
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_job_agrees_with_its_statement(outcomes, name):
+    expected = support.stated(outcomes.data_dir, STREAM_STATEMENTS.get(name, name))
+    assert outcomes.empty or expected.num_rows > 0
+    support.assert_same_rows(outcomes.results[name].result(), expected)

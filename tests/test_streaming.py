@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the order and batching, and survive a stop."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ from rare_events.frames import local_table
 from rare_events.sources.batch_tables import BatchTable, KeyedTable
 from rare_events.streaming.deliveries import LineStore
 from rare_events.streaming.runner import Pace
+from rare_events.workspace import shared_folder
 from tests import support
 from tests.test_statements import STREAM_STATEMENTS
 
@@ -56,6 +59,7 @@ def test_any_order_with_a_stop_and_a_restart(spark, awkward_dir, tmp_path, monke
     expected = support.stated(awkward_dir, STREAM_STATEMENTS[name])
     support.assert_same_rows(run(), expected)
     support.assert_same_rows(run(), expected)
+    assert not list(Path(shared_folder(spark)).glob("temporary-*"))
 
     if name == "stream_csv_ingest":
         assert_each_line_is_stored_once(LineStore(spark, output), awkward_dir)
@@ -65,7 +69,8 @@ def assert_each_line_is_stored_once(store: LineStore, data_dir: str):
     assert store.tables.quarantine.read().count() > store.rejected().count()
     stored = [(*row[:3], "rejected") for row in store.rejected().collect()]
     for name, table in store.tables.typed.items():
-        stored += [(row.folder, f"{name}.csv", row.line_no, "loaded") for row in table.read().collect()]
+        loaded = table.read().collect()
+        stored += [(row.folder, f"{name}.csv", row.line_no, "loaded") for row in loaded]
     expected = support.stated(data_dir, "csv_ingest").select(range(4)).to_pylist()
     assert sorted(stored) == sorted(tuple(row.values()) for row in expected)
 
