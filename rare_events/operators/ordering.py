@@ -56,7 +56,8 @@ def rank_rows(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> Da
 def top_rows(rows: DataFrame, by: Sequence[str], order: Order, name: str, k: int) -> DataFrame:
     """Every group's first `k` rows, numbered from 1.
 
-    Spark applies the limit in each map task too, so a large group sends only `k` rows per task.
+    For `k` up to 1,000 Spark applies the limit in each map task too, so a large group sends only
+    `k` rows per task.
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(name, position).where(F.col(name) <= k)

@@ -38,7 +38,8 @@ def read_typed_csv(spark: SparkSession, path: str, types: dict[str, str]) -> Dat
     """Read CSV as text and type the columns by header name; unknown columns stay text.
 
     Inference would cost a second scan and read keys such as `20240E0000002` as numbers, and an
-    explicit schema would bind by position. Part files with different headers are an error.
+    explicit schema would bind by position. Part files with different headers are an error. A record
+    must lie on one line, which is what lets Spark split a large file.
     """
 
     def typed(name: str) -> Column:
