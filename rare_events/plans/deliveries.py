@@ -1,5 +1,7 @@
 """Checking and loading delivered CSV folders, whose lines arrive in the `csv_line` table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from rare_events.operators import csv_lines
 from rare_events.operators.rollup import attach_rollups, roll_up
 from rare_events.plans import collisions
 from rare_events.plans.collisions import KEY, TARGET, is_fatal
+from rare_events.session import side_by_side
 from rare_events.sources.batch_tables import BatchTable, KeyedTable
 from rare_events.sources.schemas import csv_types
 from rare_events.sources.sinks import write_csv
@@ -62,9 +65,10 @@ class DeliveryTables:
         rejected = F.col("problem").isNotNull()
         records = csv_lines.read_records(lines, headers, _all_types())
         records = materialize(records.withColumn("line_text", F.when(rejected, F.col("line_text"))))
-        for name, table in self.typed.items():
-            table.write(_loaded(records, name), batch)
-        self.quarantine.write(records.where(rejected), batch)
+        shares = {table: _loaded(records, name) for name, table in self.typed.items()}
+        shares[self.quarantine] = records.where(rejected)
+        writes = (partial(table.write, rows, batch) for table, rows in shares.items())
+        side_by_side(records.sparkSession, *writes)
         return records
 
 

@@ -137,13 +137,13 @@ def final_comparison(
     comparison = checkpoint(compare_models(guesses, models, ["run_id"]))
     reports.write_comparison(comparison, ["run_id"], output_dir)
 
-    side_by_side = (
+    per_predictor = (
         F.max(F.when(F.col("model_no") == number, F.col(metric))).alias(f"{predictor}_{title}")
         for number, predictor in enumerate(("majority", "random", "lasso", "forest"), start=1)
         for metric, title in (("accuracy", "accuracy"), ("recall", "recall"), ("roc_auc", "auc"))
     )
     sizes = F.max("n_rows").alias("test_rows"), F.max("n_positive").alias("test_fatal")
-    per_run = comparison.groupBy("run_id").agg(*sizes, *side_by_side)
+    per_run = comparison.groupBy("run_id").agg(*sizes, *per_predictor)
     return per_run.drop("majority_recall", "majority_auc")
 
 

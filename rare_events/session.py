@@ -1,6 +1,9 @@
-"""A Spark session with the settings that these jobs are tuned for."""
+"""A Spark session with the settings that these jobs are tuned for, and a way to keep it busy."""
 
-from pyspark import SparkConf
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -22,3 +25,13 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run a few independent steps at once, so that one's small stages leave no cores idle.
+
+    The steps stay in the caller's job group. Returns their results, or raises the first failure.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
