@@ -14,6 +14,10 @@ from rare_events.frames import quoted
 from rare_events.functions.levels import MISSING_LEVEL
 from rare_events.operators.columns import Roles
 
+FEATURE_SCHEMA = (
+    "slot int, feature string, variable string, level string, center double, spread double"
+)
+
 
 class Feature(NamedTuple):
     """One encoded column. `level` is None for a numeric variable."""
@@ -50,6 +54,24 @@ class Encoding:
             for level in levels
         ]
 
+    def lines(self) -> list[tuple]:
+        """The whole state as rows of `FEATURE_SCHEMA`."""
+        return [
+            (slot, *feature, *self.scales.get(feature.variable, (None, None)))
+            for slot, feature in enumerate(self.features())
+        ]
+
+    @classmethod
+    def from_lines(cls, lines: list[dict]) -> "Encoding":
+        """The encoding that has the given rows of `FEATURE_SCHEMA`, in slot order."""
+        scales, levels = {}, {}
+        for line in lines:
+            if line["level"] is None:
+                scales[line["variable"]] = line["center"], line["spread"]
+            else:
+                levels.setdefault(line["variable"], []).append(line["level"])
+        return cls(scales, levels)
+
     def read(self, inputs: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
         """Raw `numbers`, NaN where missing, and `slots` from a `variables_struct`."""
         numbers = np.empty((len(self.scales), len(inputs)))

@@ -103,6 +103,13 @@ def update_model_table(
     return table, roles_of(table, collisions.UPDATE_VERSION)
 
 
+def received_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model table of a data folder's update messages, with repeated messages taken once."""
+    tables = ("collision_update", "casualty", "vehicle")
+    rows, _ = update_model_table(*(read_table(spark, data_dir, name) for name in tables))
+    return rows.distinct()
+
+
 def shape_of(split: DataFrame, roles: Roles) -> DataFrame:
     """Per `split`: its rows and fatal rows, and the number of variables of each role."""
     return split.groupBy("split").agg(
