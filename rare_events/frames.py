@@ -34,6 +34,11 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
 
 
 def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores; leave a larger one unshuffled."""
+    """Spread a scan that has fewer splits than there are cores; leave a larger one unshuffled.
+
+    Spread by `keys`, it gets the session's own partitioning, which a join on them then reuses.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(*keys) if keys else scan.repartition(cores)

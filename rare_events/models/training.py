@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rare_events.frames import collect_bounded, quoted
+from rare_events.frames import collect_bounded, quoted, use_all_cores
 from rare_events.functions.parsing import finite
 from rare_events.models.encoding import Encoding, variables_struct
 from rare_events.operators.columns import Roles
@@ -146,7 +146,7 @@ class TrainingData:
                 yield pa.record_batch({"block": [records.tobytes()]})
 
         inputs = variables_struct(self.rows, self.roles).alias("inputs")
-        rows = self.rows.select(PART, ROW_HASH, LABEL, inputs)
+        rows = use_all_cores(self.rows).select(PART, ROW_HASH, LABEL, inputs)
         return checkpoint(rows.mapInArrow(pack, "block binary"))
 
     def quantile_sketch(self, fit: FitRows) -> np.ndarray:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rare_events.frames import quoted, union_all, use_all_cores
+from rare_events.frames import quoted, use_all_cores
 from rare_events.functions import parsing, temporal
 from rare_events.operators import columns, comparison, sampling
 from rare_events.operators.columns import Roles
@@ -152,20 +152,16 @@ def model_table(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def prepare_train_test(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Write exactly stratified `train` and `test` sets and their `dataset_shape`.
+    """Write exactly stratified sets, as the two partitions of `train_test`, and `dataset_shape`.
 
     Returns every collision's label and side, as stored.
     """
     output_dir = output_dir or new_folder(spark, "prepare_train_test")
-    table = materialize(linked_model_table(read_linked(spark, data_dir)))
-    roles = roles_of(table)
+    table, roles = read_model_table(spark, data_dir)
+    # Finding the split needs only key and label, so the children are read once, for the write.
     split = sampling.stratified_split(table, KEY, TARGET, collisions.TEST_SHARE, seed)
-    wanted = [KEY, TARGET, *map(quoted, roles.variables)]
-    stored = union_all(
-        write_table(split.where(F.col("split") == side).select(wanted), f"{output_dir}/{side}")
-        .select(KEY, TARGET, F.lit(side).alias("split"))
-        for side in ("train", "test")
-    )
+    both = split.selectExpr(KEY, TARGET, *map(quoted, roles.variables), "split")
+    stored = write_table(both, f"{output_dir}/train_test", ["split"]).select(KEY, TARGET, "split")
     write_csv(shape_of(stored, roles), f"{output_dir}/dataset_shape")
     return stored
 
