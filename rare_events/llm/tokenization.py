@@ -117,6 +117,8 @@ def _split(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = _BREAKS.take(data[:-1]) & _WORD_STARTS.take(data[1:])
     is_cut[1:-1] |= _LETTERS.take(data[:-1]) & _STOPS.take(data[1:])
+    # A text's last byte is not ahead of the next text's first word.
+    is_cut[bounds - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
