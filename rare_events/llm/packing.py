@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rare_events.frames import local_table
 from rare_events.llm.groups import uniform_draw, with_offsets
 from rare_events.llm.text import column, readable
-from rare_events.llm.tokenization import Vocabulary, as_binary, encode_batches
+from rare_events.llm.tokenization import Vocabulary, as_binary, encoder_per_worker
 from rare_events.workspace import materialize
 
 _PLACEMENT = ("sequence_id", "offset")
@@ -46,9 +46,10 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
+    encoder = encoder_per_worker(docs.sparkSession, vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, ids, sizes in encode_batches(batches, vocabulary):
+        for rows, ids, sizes in encoder().batches(batches):
             counts = -(-sizes // capacity)
             owner = np.repeat(np.arange(len(sizes)), counts)
             piece = np.arange(len(owner)) - (counts.cumsum() - counts)[owner]

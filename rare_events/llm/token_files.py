@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rare_events.llm import arrays
 from rare_events.llm.plane_format import PlaneLayout, PlaneReader, PlaneWriter
 from rare_events.llm.text import column, readable
-from rare_events.llm.tokenization import Vocabulary, as_binary, encode_batches
+from rare_events.llm.tokenization import Vocabulary, as_binary, encoder_per_worker
 from rare_events.sources import files
 from rare_events.workspace import materialize
 
@@ -50,12 +50,12 @@ def write_token_files(
         raise ValueError("Planes have 1 or 8 bits, and a chunk at least one id.")
     if files.exists(spark, f"{path}/manifest"):
         raise FileExistsError(f"The folder '{path}' already holds token files.")
-    location = _location(spark, path)
+    location, encoder = _location(spark, path), encoder_per_worker(spark, vocabulary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = FileSystem.from_uri(location)
         store.create_dir(folder)
-        encoded = encode_batches(batches, vocabulary)
+        encoded = encoder().batches(batches)
         for number, first in enumerate(encoded):
             name = f"{TaskContext.get().partitionId():08}-{number:05}-{uuid.uuid4().hex}.planes"
             with store.open_output_stream(f"{folder}/{name}") as sink:

@@ -1,22 +1,24 @@
 """Token ids of whole texts, from a vocabulary file of the `tokenizers` library."""
 
 import os
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import asdict, dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from rare_events.llm import arrays
 
 ID_TYPE = np.dtype("<u4")
-# Words whose ids a task remembers, at about 40 bytes each.
-MEMO_WORDS = 1_000_000
+# A worker remembers the ids of the first short words that it meets, at about 150 bytes each.
+MEMO_WORDS, MEMO_WORD_BYTES = 650_000, 48
 
-_SLICE_BYTES = 2**22
-_ENCODE_BYTES = 2**16
+_SLICE_BYTES = 2**20
+_ENCODE_BYTES = 2**12
 _PROBE = "It's  a test, isn't it?\n\nNew line.\n Ünïcode 語  x\t3.14; end "
 
 
@@ -45,15 +47,17 @@ class Vocabulary:
         return cls(path.read_text(encoding="utf-8"), end_id)
 
 
-def encode_batches(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """For slices of rows with a non-null `text`: the rows, all their ids, and each row's count."""
-    encoder = _Encoder(vocabulary.definition)
-    for batch in batches:
-        for own in arrays.slices(batch["text"], _SLICE_BYTES):
-            ids, ends = encoder.encode(batch["text"][own])
-            yield batch[own], np.insert(ids, ends, vocabulary.end_id), np.diff(ends, prepend=0) + 1
+def encoder_per_worker(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], "Encoder"]:
+    """A function that gives a task its Python worker's encoder, with the words it already knows."""
+    # A worker unpacks a broadcast once and keeps it for all its tasks.
+    shared = spark.sparkContext.broadcast(asdict(vocabulary))
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(Vocabulary(**shared.value))
+        return shared.value["encoder"]
+
+    return encoder
 
 
 def as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -63,53 +67,73 @@ def as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
 
-class _Encoder:
-    """Encodes each distinct word once per task, which is several times faster than whole texts.
+class Encoder:
+    """Encodes each distinct word once, which is several times faster than encoding whole texts.
 
     Texts are split only where byte-level tokenizers end a token anyway. A tokenizer that treats a
     split text differently, such as one that adds a prefix, is given whole texts instead.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, vocabulary: Vocabulary):
+        # A task has one core, so the library's own threads would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._end_id = vocabulary.end_id
+        self._memo: dict[bytes, bytes] = {}
         added = self._tokenizer.get_added_tokens_decoder().values()
-        probe = pa.array([_PROBE, *(f"a\n\n{token}  b" for token in added)], pa.large_string())
-        whole, split = (self._each(own).flatten() for own in (probe, _split(probe)[0]))
-        self._by_words = whole.equals(split)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        probe = pa.array([_PROBE, *(f"a\n\n{token}  b" for token in added)])
+        whole, split = (b"".join(self._each(own)) for own in (probe, _split(probe)[0]))
+        self._by_words = whole == split
+
+    def batches(
+        self, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """For slices of rows with a non-null `text`: the rows, all their ids, and their counts."""
+        for batch in batches:
+            for own in arrays.slices(batch["text"], _SLICE_BYTES):
+                ids, ends = self._encode(batch["text"][own])
+                yield batch[own], np.insert(ids, ends, self._end_id), np.diff(ends, prepend=0) + 1
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids end."""
         if self._by_words:
-            words, ends = _split(texts.cast(pa.large_string()))
-            lists = self._remembered(words)
+            words, ends = _split(texts)
+            words = words.dictionary_encode()
+            lists = _id_lists(self._remembered(words.dictionary)).take(words.indices)
         else:
-            lists, ends = self._each(texts), np.arange(1, len(texts) + 1)
+            lists, ends = _id_lists(list(self._each(texts))), np.arange(1, len(texts) + 1)
         return lists.flatten().to_numpy(), lists.offsets.to_numpy()[ends]
 
-    def _remembered(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._each(numbered.dictionary[known:])])
-        self._words, self._ids = numbered.dictionary[:MEMO_WORDS], ids[:MEMO_WORDS]
-        return ids.take(numbered.indices[known:])
-
-    def _each(self, strings: pa.Array) -> pa.Array:
-        lists = [self._ids[:0]]
+    def _remembered(self, words: pa.Array) -> list[bytes]:
+        keys = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        found = list(map(self._memo.get, keys))
+        new = [place for place, ids in enumerate(found) if ids is None]
+        for place, ids in zip(new, self._each(words.take(np.array(new, np.intp)))):
+            found[place] = ids
+            if len(self._memo) < MEMO_WORDS and len(keys[place]) <= MEMO_WORD_BYTES:
+                self._memo[keys[place]] = ids
+        return found
+
+    def _each(self, strings: pa.Array) -> Iterator[bytes]:
         for own in arrays.slices(strings, _ENCODE_BYTES):
-            found = self._tokenizer.encode_batch_fast(strings[own].to_pylist(), add_special_tokens=False)
-            lists.append(pa.array([encoding.ids for encoding in found], self._ids.type))
-        return pa.concat_arrays(lists)
+            some = strings[own].to_numpy(zero_copy_only=False).tolist()
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield array("I", encoding.ids).tobytes()
+
+
+def _id_lists(packed: list[bytes]) -> pa.Array:
+    offsets = np.append(0, np.fromiter(map(len, packed), np.int64).cumsum()) // ID_TYPE.itemsize
+    return pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.uint32))
 
 
-def _split(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut before the last blank ahead of a word, and between a letter and punctuation.
 
     Returns the parts, and how many there are up to the end of each text.
     """
+    texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
