@@ -1,5 +1,10 @@
 """Looking at paths through Spark's own file system layer (local, HDFS or an object store)."""
 
+import re
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -19,3 +24,32 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, located = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(located) or []]
+
+
+def name_partitions_by_value(spark: SparkSession, folder: str, column: str) -> None:
+    """Rename the `<column>=<value>` folders of a table that was just written to `<value>`."""
+    file_system, located = locate(spark, folder)
+    for path in (status.getPath() for status in file_system.listStatus(located)):
+        name, _, value = path.getName().partition("=")
+        if name == column and not file_system.rename(path, locate(spark, f"{folder}/{value}")[1]):
+            raise OSError(f"Could not rename '{path.toString()}'.")
+
+
+def task_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which PyArrow, inside a task, finds what Spark means by a path."""
+    file_system, located = locate(spark, path)
+    return re.sub("^s3[an]:", "s3:", file_system.makeQualified(located).toUri().toASCIIString())
+
+
+def pages_in(spark: SparkSession, folder: str) -> list[str]:
+    """The files of a written Parquet table, for tasks that read it alongside their own rows."""
+    names = sorted(path.rpartition("/")[2] for path in matching(spark, f"{folder}/part-*"))
+    location = task_uri(spark, folder)
+    return [f"{location}/{name}" for name in names]
+
+
+def read_page(uri: str) -> pa.Table:
+    """Read one of `pages_in` inside a task."""
+    store, path = FileSystem.from_uri(uri)
+    with store.open_input_file(path) as source:
+        return pq.ParquetFile(source).read(use_threads=False)

@@ -1,6 +1,7 @@
 """Intermediate results and default outputs, kept in the cluster's shared folder.
 
-Everything lives under `spark.checkpoint.dir`, so losing an executor loses no data.
+Everything lives under `spark.checkpoint.dir`, so losing an executor loses no data. Intermediate
+tables have a folder of their own there, which is removed when the application ends.
 """
 
 import tempfile
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rare_events.sources import files
 
+_SCRATCH = f"scratch-{uuid.uuid4().hex}"
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
@@ -30,10 +32,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for an output that outlives the application."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path that lasts as long as the application, or as `temporary_tables` around it."""
+    if not (folder := _temporary_folder.get()):
+        folder = f"{shared_folder(spark)}/{_SCRATCH}"
+        file_system, located = files.locate(spark, folder)
+        file_system.mkdirs(located)
+        file_system.deleteOnExit(located)
+    return f"{folder}/{name}-{uuid.uuid4().hex}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute narrow rows once, keeping their partitions exactly as they are."""
     shared_folder(rows.sparkSession)
@@ -48,7 +60,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     as `reader`, because its own session may have adaptive execution switched off.
     """
     spark = reader or rows.sparkSession
-    path = f"{_temporary_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
