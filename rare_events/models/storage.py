@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rare_events.frames import collect_bounded, local_table, union_all
+from rare_events.models.binning import Cells
 from rare_events.models.encoding import FEATURE_SCHEMA, Encoding
 from rare_events.models.forest import ForestModel
 from rare_events.models.lasso import LassoModel
 from rare_events.models.training import MAX_SUMMARY_ROWS
-from rare_events.models.trees import Cells, ForestParams
+from rare_events.models.trees import ForestParams
 
 
 def save_lasso(spark: SparkSession, model: LassoModel | None, path: str) -> None:

@@ -18,10 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rare_events.frames import collect_bounded, quoted, use_all_cores
-from rare_events.functions.parsing import finite
 from rare_events.models.encoding import Encoding, variables_struct
 from rare_events.operators.columns import Roles
-from rare_events.operators.ordering import top_rows
 from rare_events.operators.preprocess import entries, moments
 from rare_events.workspace import checkpoint
 
@@ -31,7 +29,7 @@ MAX_SUMMARY_ROWS = 2_000_000
 
 
 class Block(NamedTuple):
-    """Up to `BLOCK_ROWS` rows of one fit, with one column per row."""
+    """Some rows of one fit, with one column per row."""
 
     labels: np.ndarray
     hashes: np.ndarray
@@ -149,31 +147,15 @@ class TrainingData:
         rows = use_all_cores(self.rows).select(PART, ROW_HASH, LABEL, inputs)
         return checkpoint(rows.mapInArrow(pack, "block binary"))
 
-    def quantile_sketch(self, fit: FitRows) -> np.ndarray:
-        """Raw numbers of a repeatable random choice of the fit's rows, for placing bin edges."""
-        sketch = self._sketch
-        own = np.isin(sketch[PART].to_numpy(), fit.parts)
-        numbers = [sketch[name].to_numpy()[own] for name in fit.encoding.scales]
-        return np.reshape(numbers, (len(numbers), own.sum()))
-
-    @cached_property
-    def _sketch(self) -> pa.Table:
-        """At most 4,000 rows per part: those with the smallest hashes in each of four strands."""
-        numeric = list(map(quoted, self.roles.numeric))
-        doubles = (
-            finite(F.col(quoted(name)).cast("double")).alias(name) for name in self.roles.numeric
-        )
-        rows = self.rows.select(PART, ROW_HASH, F.pmod(ROW_HASH, 4).alias("_strand"), *doubles)
-        chosen = top_rows(rows, [PART, "_strand"], [ROW_HASH, *numeric], "_place", 1000)
-        return collect_bounded(chosen, MAX_SUMMARY_ROWS, "sketch rows; there are too many parts")
-
     def _lines(self, parts: Iterable[int]) -> list[dict]:
         return [line for part in parts for line in self._summaries.get(part, ())]
 
 
-def read_records(batches: Iterable[pa.RecordBatch], record_type: np.dtype) -> Iterator[np.ndarray]:
-    """A task's `TrainingData.blocks`, regrouped into arrays of at most `BLOCK_ROWS` records."""
-    full = BLOCK_ROWS * record_type.itemsize
+def read_records(
+    batches: Iterable[pa.RecordBatch], record_type: np.dtype, rows: int = BLOCK_ROWS
+) -> Iterator[np.ndarray]:
+    """A task's `TrainingData.blocks`, regrouped into arrays of at most `rows` records."""
+    full = rows * record_type.itemsize
     pending = bytearray()
     for batch in batches:
         for block in batch["block"]:
