@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rare_events.functions.parsing import parse_number, parse_whole
+from rare_events.functions.parsing import parse_integer, parse_number, parse_whole
 
 # Whole fields that spreadsheets and data tools write for "no value".
 MISSING_MARKERS = (
@@ -11,6 +11,9 @@ MISSING_MARKERS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+# What a column can be, from the narrowest to the widest.
+KINDS = ("empty", "integer", "double", "string")
+
 # Possessive quantifiers keep matching linear and off the stack, however long the line is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -37,6 +40,16 @@ def unless_missing(field: Column) -> Column:
     return F.when(~field.rlike(_MISSING), field)
 
 
+def field_kind(field: Column) -> Column:
+    """The position in `KINDS` of the narrowest kind that fits a field; null if it is missing."""
+    return (
+        F.when(parse_integer(field).isNotNull(), KINDS.index("integer"))
+        .when(unless_missing(field).isNull(), None)
+        .when(parse_number(field).isNotNull(), KINDS.index("double"))
+        .otherwise(KINDS.index("string"))
+    )
+
+
 def typed_field(field: Column, data_type: str) -> Column:
     """A field as `string`, `double` or an integer type; null if it is missing or does not fit."""
     if data_type == "string":

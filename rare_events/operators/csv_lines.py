@@ -8,13 +8,17 @@ import json
 from collections import defaultdict
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rare_events.frames import quoted
-from rare_events.functions.csv_text import record_fields, typed_field, unless_missing
+from rare_events.functions.csv_text import KINDS, field_kind, record_fields, typed_field
+from rare_events.functions.levels import MISSING_LEVEL
 from rare_events.functions.parsing import parse_integer, parse_number
 from rare_events.operators.joins import salted_join
+from rare_events.workspace import materialize
 
 FILE = ["folder", "file_name"]
 NO_HEADER = "no_valid_header"
@@ -30,13 +34,15 @@ def _names(names: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(names))), "array<string>")
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """One row per file with a line 1, whose fields are its `header` if it is a valid record."""
+    header = record_fields(F.col("line_text")).alias("header")
+    return lines.where(F.col("line_no") == 1).select(*FILE, header)
+
+
 def headers(lines: DataFrame) -> DataFrame:
-    """One row per file whose line 1 is a valid record, with its fields as `header`."""
-    return (
-        lines.where(F.col("line_no") == 1)
-        .select(*FILE, record_fields(F.col("line_text")).alias("header"))
-        .where(F.col("header").isNotNull())
-    )
+    """The `first_lines` that are valid headers."""
+    return first_lines(lines).where(F.col("header").isNotNull())
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -123,6 +129,18 @@ def validate_folders(lines: DataFrame, required: dict[str, Sequence[str]]) -> Da
     )
 
 
+def _cells(lines: DataFrame, known_headers: DataFrame) -> DataFrame:
+    """Each `field` of the loadable lines with its `position`; short lines are padded."""
+    widths = known_headers.select(*FILE, F.array_size("header").alias("width"))
+    spare = F.col("width") - F.array_size("fields")
+    return (
+        _with_fields(salted_join(lines, widths, FILE, "line_no"))
+        .where(spare >= 0)
+        .withColumn("fields", F.concat("fields", F.array_repeat(F.lit(""), spare)))
+        .select(*FILE, F.posexplode("fields").alias("position", "field"))
+    )
+
+
 def infer_types(
     lines: DataFrame, known_headers: DataFrame, always_text: Sequence[str]
 ) -> DataFrame:
@@ -130,21 +148,9 @@ def infer_types(
 
     Columns named in `always_text`, such as keys, are strings however numeric they look.
     """
-    widths = known_headers.select(*FILE, F.array_size("header").alias("width"))
-    spare = F.col("width") - F.array_size("fields")
-    field = F.col("field")
-    narrowest = (
-        F.when(parse_integer(field).isNotNull(), 1)
-        .when(unless_missing(field).isNull(), None)
-        .when(parse_number(field).isNotNull(), 2)
-        .otherwise(3)
-    )
     observed = (
-        _with_fields(salted_join(lines, widths, FILE, "line_no"))
-        .where(spare >= 0)
-        .withColumn("fields", F.concat("fields", F.array_repeat(F.lit(""), spare)))
-        .select(*FILE, F.posexplode("fields").alias("position", "field"))
-        .withColumn("kind", narrowest)
+        _cells(lines, known_headers)
+        .withColumn("kind", field_kind(F.col("field")))
         .groupBy(*FILE, "position")
         .agg(
             F.count("kind").alias("n_values"),
@@ -152,7 +158,7 @@ def infer_types(
             F.max("kind").alias("kind"),
         )
     )
-    by_kind = F.lit(["empty", "integer", "double", "string"])[F.col("kind")]
+    by_kind = F.lit(list(KINDS))[F.col("kind")]
     inferred = F.when(F.col("column_name").isin(*always_text), "string").otherwise(by_kind)
     return (
         known_headers.select(*FILE, F.posexplode("header").alias("position", "column_name"))
@@ -167,3 +173,34 @@ def infer_types(
             inferred.alias("inferred_type"),
         )
     )
+
+
+def category_levels(lines: DataFrame, known_headers: DataFrame, skip: Sequence[str]) -> DataFrame:
+    """Per file name, `column_name` and `level`: its `n_rows` and `n_folders`.
+
+    A level is spelt by the type inferred for its own file's column, so `3`, `03` and `3.0` are one
+    level among numbers and three among words. Of a repeated name only the first column counts.
+    """
+    place, field = [*FILE, "position"], F.col("field")
+    counted = _cells(lines, known_headers).groupBy(*place, field).count()
+    values = materialize(counted.withColumn("own", field_kind(field)))
+    names = known_headers.select("*", F.posexplode("header").alias("position", "column_name"))
+    first = F.array_position("header", F.col("column_name")) == F.col("position") + 1
+    wanted = names.where(first & ~F.col("column_name").isin(*skip)).drop("header")
+    columns = values.groupBy(place).agg(F.max("own").alias("kind")).join(wanted, place)
+    level = (
+        F.when(F.col("own").isNull(), MISSING_LEVEL)
+        .when(F.col("kind") == KINDS.index("string"), field)
+        .when(F.col("kind") == KINDS.index("integer"), parse_integer(field).cast("string"))
+        .otherwise(F.pandas_udf(_shortest_decimals, "string")(parse_number(field)))
+    )
+    return (
+        salted_join(values, columns, place, "field")
+        .groupBy("file_name", "column_name", level.alias("level"))
+        .agg(F.sum("count").alias("n_rows"), F.count_distinct("folder").alias("n_folders"))
+    )
+
+
+def _shortest_decimals(numbers: pd.Series) -> pd.Series:
+    # Before version 19, Java spells some doubles, such as 2e23, with more digits than they need.
+    return numbers.map(lambda own: np.format_float_positional(own + 0.0, trim="-"))

@@ -1,9 +1,11 @@
 """Checking and loading delivered CSV folders, whose lines arrive in the `csv_line` table."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rare_events.frames import use_all_cores
 from rare_events.operators import csv_lines
@@ -11,9 +13,9 @@ from rare_events.operators.rollup import attach_rollups, roll_up
 from rare_events.plans import collisions
 from rare_events.plans.collisions import KEY, TARGET, is_fatal
 from rare_events.session import side_by_side
-from rare_events.sources.batch_tables import BatchTable, KeyedTable
+from rare_events.sources.csv_files import read_typed_csv
 from rare_events.sources.schemas import csv_types
-from rare_events.sources.sinks import write_csv
+from rare_events.sources.sinks import replace_partitions, write_csv
 from rare_events.sources.tables import LinkedTables, read_table
 from rare_events.workspace import materialize, new_folder
 
@@ -31,6 +33,15 @@ _ANALYSIS_COLUMNS = (
     "latitude",
     *(measure.column for measure in collisions.CASUALTY_ROLLUPS + collisions.VEHICLE_ROLLUPS),
 )
+_VEHICLE_SUMMARY = (
+    KEY,
+    "vehicle_reference",
+    "age_of_vehicle",
+    "generic_make_model",
+    "driver_imd_decile",
+    "lsoa_of_driver",
+    "escooter_flag",
+)
 _QUARANTINE_SCHEMA = (
     "folder string, file_name string, line_no long, line_text string, problem string"
 )
@@ -49,66 +60,57 @@ def _loaded(records: DataFrame, table: str) -> DataFrame:
     return records.where((F.col("file_name") == FILE_NAMES[table]) & F.col("problem").isNull())
 
 
-class DeliveryTables:
-    """One typed table per kind of file, and a quarantine for lines that cannot be read."""
+def table_schemas() -> dict[str, StructType]:
+    """One typed table per kind of file, and a `quarantine` for lines that cannot be read."""
+    schemas = {"quarantine": _QUARANTINE_SCHEMA}
+    for table in FILE_NAMES:
+        own = ", ".join(f"{name} {kind}" for name, kind in csv_types(table).items())
+        schemas[table] = f"folder string, line_no long, {own}"
+    return {table: StructType.fromDDL(schema) for table, schema in schemas.items()}
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.quarantine = BatchTable(spark, f"{path}/quarantine", _QUARANTINE_SCHEMA)
-        self.typed = {}
-        for table in FILE_NAMES:
-            own = ", ".join(f"{name} {kind}" for name, kind in csv_types(table).items())
-            schema = f"folder string, line_no long, {own}"
-            self.typed[table] = BatchTable(spark, f"{path}/{table}", schema)
 
-    def load(self, lines: DataFrame, headers: DataFrame, batch: int) -> DataFrame:
-        """Parse data lines once, store each in its table as one batch, and return the records."""
-        rejected = F.col("problem").isNotNull()
-        records = csv_lines.read_records(lines, headers, _all_types())
-        records = materialize(records.withColumn("line_text", F.when(rejected, F.col("line_text"))))
-        shares = {table: _loaded(records, name) for name, table in self.typed.items()}
-        shares[self.quarantine] = records.where(rejected)
-        writes = (partial(table.write, rows, batch) for table, rows in shares.items())
-        side_by_side(records.sparkSession, *writes)
-        return records
+def load_lines(
+    lines: DataFrame, headers: DataFrame, store: Callable[[str, DataFrame], object]
+) -> DataFrame:
+    """Parse data lines once, `store` each table's share of them, and return the records."""
+    rejected = F.col("problem").isNotNull()
+    records = csv_lines.read_records(lines, headers, _all_types())
+    records = materialize(records.withColumn("line_text", F.when(rejected, F.col("line_text"))))
+    shares = {table: _loaded(records, table) for table in FILE_NAMES}
+    shares["quarantine"] = records.where(rejected)
+    writes = (
+        partial(store, table, shares[table].select(schema.names))
+        for table, schema in table_schemas().items()
+    )
+    side_by_side(records.sparkSession, *writes)
+    return records
 
 
-class FolderStore:
-    """Delivery tables in which loading a folder again replaces all its rows.
+def load_folders(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Load whole folders, replacing all their earlier rows, and return their parsed records.
 
-    A load counts only once its folders are entered in a register, which happens last. So a load
-    that stops half way changes nothing, and a line that has since been mended leaves the
-    quarantine even if its folder has no rejects any more.
+    Every table has one `delivery` partition per folder, so other folders' rows are never touched,
+    and a load that stops half way is mended by running it again.
     """
+    # A digest is a safe file name, and stays text where Spark infers the partitions' type.
+    delivery = F.concat(F.lit("d"), F.sha1("folder")).alias("delivery")
+    replaced = materialize(lines.select("folder").distinct().select(delivery))
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.tables = DeliveryTables(spark, path)
-        self._loads = KeyedTable(spark, f"{path}/loads", "folder string, load long", ["folder"])
-
-    def load(self, lines: DataFrame) -> DataFrame:
-        """Load whole folders and return the parsed records of their data lines."""
-        load = self._loads.next_batch()
-        wanted = expected_files(lines)
-        data_lines = use_all_cores(csv_lines.data_lines(wanted))
-        records = self.tables.load(data_lines, csv_lines.headers(wanted), load)
-        folders = lines.select("folder").distinct()
-        self._loads.upsert(folders.withColumn("load", F.lit(load).cast("long")), load)
-        return records
+    def store(table: str, rows: DataFrame) -> None:
+        replace_partitions(rows.select("*", delivery), f"{output_dir}/{table}", replaced)
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of `collision`, `casualty`, `vehicle` or `quarantine`."""
-        table = self.tables.quarantine if name == "quarantine" else self.tables.typed[name]
-        current = self._loads.read().withColumnRenamed("load", "batch")
-        return table.read().join(current, ["folder", "batch"], "left_semi").drop("batch")
+    wanted = expected_files(lines)
+    return load_lines(use_all_cores(csv_lines.data_lines(wanted)), csv_lines.headers(wanted), store)
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered files by header into typed tables, setting unreadable lines aside.
 
-    Returns every data line's `status` with the values that the analysis uses. Read the tables
-    with `FolderStore(spark, output_dir).read(name)`.
+    Writes the Parquet tables `collision`, `casualty`, `vehicle` and `quarantine`, and returns every
+    data line's `status` with the values that the analysis uses.
     """
-    store = FolderStore(spark, output_dir or new_folder(spark, "csv_ingest"))
-    records = store.load(read_table(spark, data_dir, "csv_line"))
+    output_dir = output_dir or new_folder(spark, "csv_ingest")
+    records = load_folders(read_table(spark, data_dir, "csv_line"), output_dir)
     status = F.when(F.col("problem").isNull(), "loaded").otherwise("rejected")
     return records.select(*csv_lines.FILE, "line_no", status.alias("status"), *_ANALYSIS_COLUMNS)
 
@@ -126,6 +128,18 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.infer_types(data_lines, csv_lines.headers(lines), always_text=[KEY])
 
 
+def csv_category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the levels of every delivered column but the identifiers, with 3 and 3.0 as one."""
+    lines = expected_files(read_table(spark, data_dir, "csv_line"))
+    data_lines, identifiers = use_all_cores(csv_lines.data_lines(lines)), [KEY, "collision_ref_no"]
+    return csv_lines.category_levels(data_lines, csv_lines.headers(lines), skip=identifiers)
+
+
+def read_vehicle_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read a vehicle CSV file, or a folder of them, in which notes may span lines."""
+    return read_typed_csv(spark, data_dir, csv_types("vehicle")).select(*_VEHICLE_SUMMARY)
+
+
 def csv_linked_rollups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -161,4 +175,11 @@ def csv_linked_rollups(
     )
 
 
-JOBS = (csv_ingest, csv_folder_validation, csv_type_inference, csv_linked_rollups)
+JOBS = (
+    csv_ingest,
+    csv_folder_validation,
+    csv_type_inference,
+    csv_category_levels,
+    read_vehicle_csv,
+    csv_linked_rollups,
+)

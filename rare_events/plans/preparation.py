@@ -14,7 +14,7 @@ from rare_events.operators.rollup import attach_rollups, roll_up
 from rare_events.plans import collisions
 from rare_events.plans.collisions import FIRST_HELD_OUT_YEAR, KEY, SEED, TARGET, YEAR, is_fatal
 from rare_events.sources.sinks import write_csv, write_table
-from rare_events.sources.tables import LinkedTables, read_linked, read_table
+from rare_events.sources.tables import LinkedTables, read_csv_table, read_linked, read_table
 from rare_events.workspace import materialize, new_folder
 
 # Columns that jobs add beside the variables, and that must not overwrite one.
@@ -149,6 +149,12 @@ def model_table(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return write_table(table, f"{output_dir}/model_table")
 
 
+def scan_linked_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the model table from a folder's collision.csv, casualty.csv and vehicle.csv."""
+    tables = (read_csv_table(spark, data_dir, name) for name in LinkedTables._fields)
+    return linked_model_table(LinkedTables(*tables))
+
+
 def prepare_train_test(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
@@ -208,6 +214,7 @@ JOBS = (
     vehicle_rollup,
     time_features,
     model_table,
+    scan_linked_csv,
     prepare_train_test,
     dataset_shape,
     stratified_folds,

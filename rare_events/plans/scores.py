@@ -5,28 +5,26 @@ otherwise, repeated scores count. A few long-serving models hold nearly all rows
 sorts or gathers one model's rows in a single task.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rare_events.frames import collect_bounded, union_all
+from rare_events.frames import union_all
 from rare_events.functions.levels import level_text
 from rare_events.functions.numeric import is_probability, predicted_class, ratio
-from rare_events.operators import curves, metrics, selection
+from rare_events.operators import auc_test, curves, metrics, selection
 from rare_events.operators.bootstrap import bootstrap_intervals
 from rare_events.operators.comparison import compare_models, stratified_baseline
+from rare_events.operators.joins import salted_join
 from rare_events.operators.ordering import top_rows
 from rare_events.plans import collisions, reports
 from rare_events.plans.collisions import FATAL_NAMES, FOREST_NAME, KEY, LASSO_NAME, YEAR, is_fatal
-from rare_events.sources.sinks import model_slug, write_metrics, write_predictions
+from rare_events.sources.sinks import write_per_model
 from rare_events.sources.tables import read_table
-from rare_events.workspace import checkpoint, materialize, new_folder
+from rare_events.workspace import checkpoint, new_folder
 
 MODEL = ["run_id", "model"]
 SWEEP_PERCENTS = range(5, 100, 5)
 RECALL_TARGET_PERCENTS = (50, 80, 90, 95)
-MAX_MODEL_NAMES = 1_000
 
 
 def usable_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,26 +59,16 @@ def paired_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _write_per_model(
-    rows: DataFrame, output_dir: str, write: Callable[[DataFrame, str, str], DataFrame]
-) -> DataFrame:
-    """Write one output per model name and return all rows as read back from the files."""
-    rows = materialize(rows)
-    found = collect_bounded(rows.select("model").distinct(), MAX_MODEL_NAMES, "model names")
-    by_output = {}
-    for name in found["model"].to_pylist():
-        by_output.setdefault(model_slug(name), []).append(name)
-    stored = [
-        write(rows.where(F.col("model").isin(names)), output_dir, names[0])
-        for names in by_output.values()
-    ]
-    return union_all(stored or [rows])
+def with_priors(rows: DataFrame, runs: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    """Add the fatal share of each run's training rows as `prior`; a few runs have most rows."""
+    priors = runs.select("run_id", (F.col("train_fatal") / F.col("train_rows")).alias("prior"))
+    return salted_join(rows, priors, ["run_id"], spread_by, how)
 
 
 def evaluate_scored_runs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every archived model's metrics and winning parameters to `metrics_<model>`."""
+    """Write every archived model's metrics and winning parameters to `metrics/metrics_<model>`."""
     output_dir = output_dir or new_folder(spark, "evaluate_scored_runs")
     candidates = read_table(spark, data_dir, "search_candidate")
     summarised = selection.summarise_folds(candidates, "fold_recalls")
@@ -90,7 +78,7 @@ def evaluate_scored_runs(
     records = reports.metrics_records(
         measured.join(winners, MODEL, "left"), ["run_id"], parameters, F.col("mean")
     )
-    return _write_per_model(records, output_dir, write_metrics).select(
+    return write_per_model(records, output_dir, "metrics", "json").select(
         *MODEL,
         "test_rows",
         "test_accuracy",
@@ -107,12 +95,12 @@ def evaluate_scored_runs(
 def predictions_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each model's predictions with their outcomes to `predictions_<model>` as CSV."""
+    """Write each model's predictions and outcomes to `predictions/predictions_<model>` as CSV."""
     output_dir = output_dir or new_folder(spark, "predictions_export")
     rows = reports.with_prediction(scored_outcomes(spark, data_dir)).select(
         *MODEL, KEY, "actual", "predicted_class", reports.PROBABILITY
     )
-    return _write_per_model(rows, output_dir, write_predictions)
+    return write_per_model(rows, output_dir, "predictions", "csv")
 
 
 def final_comparison(
@@ -126,9 +114,8 @@ def final_comparison(
     Writes the rounded `final_model_comparison` and returns one unrounded row per run.
     """
     output_dir = output_dir or new_folder(spark, "final_comparison")
-    prior = (F.col("train_fatal") / F.col("train_rows")).alias("prior")
-    priors = read_table(spark, data_dir, "analysis_run").select("run_id", prior)
-    pairs = checkpoint(paired_scores(spark, data_dir).join(priors, "run_id"))
+    runs = read_table(spark, data_dir, "analysis_run")
+    pairs = checkpoint(with_priors(paired_scores(spark, data_dir), runs, KEY))
     models = {
         LASSO_NAME: pairs.withColumnRenamed("lasso", "score"),
         FOREST_NAME: pairs.withColumnRenamed("forest", "score"),
@@ -147,6 +134,24 @@ def final_comparison(
     return per_run.drop("majority_recall", "majority_auc")
 
 
+def paired_auc_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether a run's lasso and forest really differ in ROC AUC on the same collisions."""
+    tested = auc_test.paired_auc_test(paired_scores(spark, data_dir), ["run_id"], "lasso", "forest")
+    return tested.withColumnsRenamed(FATAL_NAMES)
+
+
+def prior_corrected_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo class weighting, so that each distinct message's score reads as a real probability."""
+    score, prior = F.col("score"), F.col("prior")
+    valid = F.when(is_probability(score), score).alias("score")
+    messages = read_table(spark, data_dir, "score_log").select("score_id", *MODEL, KEY, valid)
+    runs = read_table(spark, data_dir, "analysis_run")
+    corrected = score * prior / (score * prior + (1 - score) * (1 - prior))
+    return with_priors(messages.distinct(), runs, "score_id", "left").select(
+        *messages.columns, prior, corrected.alias("corrected_score")
+    )
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report precision, recall, F1 and support per class and model, with their averages."""
     return metrics.classification_report(scored_outcomes(spark, data_dir), MODEL)
@@ -274,6 +279,8 @@ JOBS = (
     evaluate_scored_runs,
     predictions_export,
     final_comparison,
+    paired_auc_test,
+    prior_corrected_scores,
     classification_report,
     roc_curve,
     average_precision,

@@ -3,9 +3,19 @@
 from collections.abc import Sequence
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
+
+from rare_events.sources import files
+from rare_events.workspace import materialize
 
 _CSV = {"header": True, "escape": '"'}
+_WRITING = {
+    "csv": _CSV | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+    "json": {"ignoreNullFields": True},
+}
+# With a null marker that never occurs, a quoted empty string is read back as itself.
+_READING = {"csv": _CSV | {"multiLine": True, "nullValue": "\0"}, "json": {}}
 
 
 def model_slug(model: str) -> str:
@@ -19,13 +29,29 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, replaced: DataFrame) -> None:
+    """Make `rows` the content of some partitions of a Parquet table, also where they have none.
+
+    `replaced` has the partition column alone, with values that are plain words.
+    """
+    spark, (name,) = rows.sparkSession, replaced.columns
+    nothing = rows.drop(name).limit(0).write.mode("overwrite")
+    if files.exists(spark, path):
+        stored = spark.read.schema(rows.schema).parquet(path).join(replaced, name, "left_semi")
+        emptied = stored.select(name).subtract(rows.select(name).distinct())
+        for (value,) in materialize(emptied).toLocalIterator():
+            nothing.parquet(f"{path}/{name}={value}")
+    else:
+        # This keeps the table readable while it has no rows.
+        nothing.parquet(f"{path}/{name}=none")
+    writer = rows.hint("rebalance", name).write.mode("overwrite").partitionBy(name)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write CSV with a header, without trimming or rounding, and return the stored rows."""
-    writer = rows.write.mode("overwrite").options(**_CSV)
-    writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    # With a null marker that never occurs, a quoted empty string is read back as itself.
-    reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV)
-    return reader.csv(path, multiLine=True, nullValue="\0")
+    _writer(rows, "csv").save(path)
+    return _reader(rows, "csv").load(path)
 
 
 def write_report(rows: DataFrame, path: str, order: Sequence[Column | str], headers: dict) -> None:
@@ -44,5 +70,26 @@ def write_predictions(rows: DataFrame, output_dir: str, model: str) -> DataFrame
 def write_metrics(records: DataFrame, output_dir: str, model: str) -> DataFrame:
     """Write `metrics_<model>` as JSON Lines, without null fields, and return the stored records."""
     path = f"{output_dir}/metrics_{model_slug(model)}"
-    records.write.mode("overwrite").json(path, ignoreNullFields=True)
-    return records.sparkSession.read.schema(records.schema).json(path)
+    _writer(records, "json").save(path)
+    return _reader(records, "json").load(path)
+
+
+def write_per_model(rows: DataFrame, output_dir: str, output: str, text_format: str) -> DataFrame:
+    """Write `<output>/<output>_<model>` for any number of models and return the stored rows.
+
+    It is one write, which replaces the whole set, so a model that is gone leaves no folder.
+    """
+    path = f"{output_dir}/{output}"
+    folder = F.concat(F.lit(f"{output}_"), F.translate(F.lower("model"), " ", "_"))
+    _writer(rows.withColumn("folder", folder), text_format).partitionBy("folder").save(path)
+    files.name_partitions_by_value(rows.sparkSession, path, "folder")
+    return _reader(rows, text_format).load(path, recursiveFileLookup=True)
+
+
+def _writer(rows: DataFrame, text_format: str) -> DataFrameWriter:
+    return rows.write.mode("overwrite").format(text_format).options(**_WRITING[text_format])
+
+
+def _reader(rows: DataFrame, text_format: str) -> DataFrameReader:
+    reader = rows.sparkSession.read.schema(rows.schema)
+    return reader.format(text_format).options(**_READING[text_format])

@@ -2,12 +2,10 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from rare_events.frames import quoted
-from rare_events.functions.csv_text import typed_field
 from rare_events.sources import files
+from rare_events.sources.csv_files import read_typed_csv
 from rare_events.sources.schemas import csv_types, schema_of
 
 
@@ -21,10 +19,14 @@ class LinkedTables(NamedTuple):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table. The three linked tables may also be CSV files with headers."""
-    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    if files.exists(spark, parquet):
+    if files.exists(spark, parquet := f"{data_dir}/{name}.parquet"):
         return spark.read.parquet(parquet)
-    if name in LinkedTables._fields and files.exists(spark, csv):
+    return read_csv_table(spark, data_dir, name)
+
+
+def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one of the three linked tables from `<name>.csv`."""
+    if name in LinkedTables._fields and files.exists(spark, csv := f"{data_dir}/{name}.csv"):
         return read_typed_csv(spark, csv, csv_types(name))
     raise FileNotFoundError(f"The folder '{data_dir}' has no {name} table.")
 
@@ -34,23 +36,6 @@ def read_linked(spark: SparkSession, data_dir: str) -> LinkedTables:
     return LinkedTables(*(read_table(spark, data_dir, name) for name in LinkedTables._fields))
 
 
-def read_typed_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
-    """Read CSV as text and type the columns by header name; unknown columns stay text.
-
-    Inference would cost a second scan and read keys such as `20240E0000002` as numbers, and an
-    explicit schema would bind by position. Part files with different headers are an error. A record
-    must lie on one line, which is what lets Spark split a large file.
-    """
-
-    def typed(name: str) -> Column:
-        kind = types.get(name, "string")
-        # Parsed in line, dozens of columns would fuse into a method too large to optimise.
-        return F.transform(F.array(quoted(name)), lambda own: typed_field(own, kind))[0].alias(name)
-
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    return text.select(*map(typed, text.columns))
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from rare_events.frames import union_all, use_all_cores
 from rare_events.operators import csv_lines
 from rare_events.operators.csv_lines import FILE, NO_HEADER
+from rare_events.operators.joins import salted_join
 from rare_events.plans.collisions import KEY
-from rare_events.plans.deliveries import DeliveryTables, expected_files
+from rare_events.plans.deliveries import expected_files, load_lines, table_schemas
 from rare_events.sources.batch_tables import BatchTable, KeyedTable
+from rare_events.sources.schemas import schema_of
 from rare_events.sources.tables import stream_table
 from rare_events.streaming.runner import Pace, follow
 from rare_events.workspace import materialize, new_folder
@@ -19,27 +21,37 @@ _LEDGER_SCHEMA = "folder string, file_name string, n_loaded long, n_rejected lon
 class LineStore:
     """Delivery tables that are filled in any order, even with a header after its lines.
 
-    Lines without a header wait in the quarantine and count as rejected. The batch that brings
-    their header loads them and corrects the ledger, so no file is ever held in streaming state.
+    Lines that arrive before their file's first line go to the table `early_lines`, and meanwhile
+    count as rejected. The batch that brings the first line loads or quarantines them and corrects
+    the ledger. So the quarantine holds only lines that are rejected for good.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.tables = DeliveryTables(spark, path)
+        self.tables = {
+            table: BatchTable(spark, f"{path}/{table}", schema)
+            for table, schema in table_schemas().items()
+        }
         self.ledger = KeyedTable(spark, f"{path}/ledger", _LEDGER_SCHEMA, FILE)
         self._headers = BatchTable(spark, f"{path}/headers", csv_lines.HEADER_SCHEMA)
+        self._early = BatchTable(spark, f"{path}/early_lines", schema_of("csv_line"))
 
     def load(self, lines: DataFrame, batch: int) -> None:
         """Load one batch of lines, and the waiting lines whose header it brings."""
         lines = materialize(use_all_cores(lines), self.spark)
-        new_headers = self._headers.write(csv_lines.headers(lines), batch)
-        due = csv_lines.data_lines(lines).withColumn("waited", F.lit(False))
-        if earlier := self.tables.quarantine.batches(before=batch):
-            waiting = self.tables.quarantine.read(earlier).where(F.col("problem") == NO_HEADER)
-            released = waiting.join(new_headers, FILE, "left_semi").select(lines.columns)
+        new_headers = self._headers.write(csv_lines.first_lines(lines), batch)
+        headers, arrived = self._headers.read(), csv_lines.data_lines(lines)
+        early = self._early.write(salted_join(arrived, headers, FILE, "line_no", "anti"), batch)
+        in_time = salted_join(arrived, headers, FILE, "line_no", "semi")
+        due = in_time.withColumn("waited", F.lit(False))
+        if earlier := self._early.batches(before=batch):
+            waiting = self._early.read(earlier).drop("batch")
+            released = salted_join(waiting, new_headers, FILE, "line_no", "semi")
             due = due.unionByName(released.withColumn("waited", F.lit(True)))
 
-        records = self.tables.load(due, self._headers.read(), batch)
+        valid = headers.where(F.col("header").isNotNull())
+        records = load_lines(due, valid, lambda table, rows: self.tables[table].write(rows, batch))
+        records = union_all([records, early.withColumn("problem", F.lit(NO_HEADER))])
         loaded = F.col("problem").isNull()
         changes = records.groupBy(FILE).agg(
             F.count_if(loaded).alias("n_loaded"),
@@ -49,12 +61,9 @@ class LineStore:
         # A file enters the ledger with its first line, even if that is only a header.
         self.ledger.add(union_all([changes, lines.select(FILE).distinct()]).fillna(0), batch)
 
-    def rejected(self) -> DataFrame:
-        """The quarantined lines, without those that a late header has since released."""
-        released = self._headers.read().select(*FILE, F.lit(NO_HEADER).alias("problem"))
-        quarantine = self.tables.quarantine
-        remaining = quarantine.read().join(released, [*FILE, "problem"], "left_anti")
-        return remaining.select(quarantine.schema.names)
+    def waiting(self) -> DataFrame:
+        """The early lines whose file's first line has still not come."""
+        return self._early.read().drop("batch").join(self._headers.read(), FILE, "left_anti")
 
 
 def stream_csv_ingest(

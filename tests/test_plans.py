@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rare_events.cli import jobs
-from rare_events.plans import preparation
+from rare_events.plans import preparation, scores
 from rare_events.sources.tables import read_table
 from tests import support
 
@@ -82,3 +83,10 @@ def test_spark_can_split_a_key_that_most_updates_repeat(spark, small_dir, plan,
     table, _ = preparation.update_model_table(copies, *children)
     assert table.toArrow().num_rows == copies.count() > 20_000
     assert "skew=true" in plan(table)
+
+
+def test_a_run_with_most_scores_is_spread_over_the_tasks(spark, small_dir):
+    rows = spark.range(40_000).selectExpr("id", "if(id % 10 = 0, 2L, 1L) AS run_id")
+    joined = scores.with_priors(rows, read_table(spark, small_dir, "analysis_run"), "id")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 20_000
