@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from rare_events.functions.parsing import parse_date
 from rare_events.operators.rollup import max_of, roll_up
-from rare_events.operators.upsert import newer_versions
+from rare_events.operators.upsert import latest_versions, newer_versions
 from rare_events.plans import collisions
 from rare_events.plans.collisions import KEY, TARGET, UPDATE_VERSION, is_fatal
 from rare_events.plans.corrections import as_first_versions, winning_updates
-from rare_events.sources.batch_tables import KeyedTable
+from rare_events.sources.batch_tables import BucketedTable, KeyedTable
 from rare_events.sources.tables import LinkedTables, read_table, stream_table
 from rare_events.streaming.runner import Pace, follow
 from rare_events.workspace import materialize, new_folder
@@ -56,23 +56,28 @@ def stream_corrected_daily_fatality(
 ) -> DataFrame:
     """Keep `daily_counts` of collisions and fatal ones right while corrections stream in.
 
-    A narrow table remembers each collision's current date and outcome. A newer version takes the
-    old one out of its day and adds itself to its own, so only the affected days are rewritten.
+    A newer version takes the old one out of its day and adds itself to its own, so only the
+    affected days are rewritten. Original and corrected versions are narrow tables laid out by key,
+    and a batch reads only the buckets of its own keys.
     """
     output_dir = output_dir or new_folder(spark, "stream_corrected_daily_fatality")
-    original = _dated(as_first_versions(read_table(spark, data_dir, "collision")))
-    current = KeyedTable(spark, f"{output_dir}/current_versions", original.schema, [KEY])
-    daily_schema = _daily_counts(original).schema
+    first = _dated(as_first_versions(read_table(spark, data_dir, "collision")))
+    original = BucketedTable(spark, f"{output_dir}/original_versions", first.schema, [KEY])
+    corrected = KeyedTable(spark, f"{output_dir}/corrections", first.schema, [KEY], bucketed=True)
+    daily_schema = _daily_counts(first).schema
     daily = KeyedTable(spark, f"{output_dir}/daily_counts", daily_schema, ["collision_date"])
     if daily.last_batch() is None:
-        current.replace(original, -1)
-        daily.replace(_daily_counts(current.read()), -1)
+        daily.replace(_daily_counts(original.write(first, 0)), -1)
+    elif not original.batches():
+        raise FileNotFoundError(f"The folder '{output_dir}' has counts but no original_versions.")
 
     def apply(updates: DataFrame, batch: int) -> None:
         winners = materialize(winning_updates(updates), spark)
-        changes = materialize(newer_versions(winners, current.read(batch), KEY, UPDATE_VERSION))
+        known = original.look_up(winners).unionByName(corrected.look_up(winners, batch))
+        current = latest_versions(known, [KEY], UPDATE_VERSION)
+        changes = materialize(newer_versions(winners, current, KEY, UPDATE_VERSION))
         replaced = changes.where(F.col("previous").isNotNull()).select("previous.*")
-        current.upsert(changes, batch)
+        corrected.upsert(changes, batch)
         daily.add(_daily_counts(changes).unionByName(_daily_counts(replaced, -1)), batch)
 
     updates = stream_table(spark, data_dir, "collision_update", pace.files_per_batch)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rare_events.workspace import temporary_tables
 
+_LANES = 256
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,19 +57,14 @@ def follow(
         query.stop()
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each distinct message once, in the batch where it first arrives.
+def first_deliveries(messages: DataFrame, message_id: str) -> DataFrame:
+    """Each message once, in the batch where it first arrives. Only ids are remembered.
 
-    `dropDuplicates` would send all copies of a message to one task, while an aggregate combines
-    them map-side. In a stream the current timestamp is the batch's, also when it is replayed.
+    Copies are first thinned out per lane of input partitions, so that a message which is repeated
+    very often does not bring them all to one task.
     """
-    return (
-        messages.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(messages.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    laned = messages.withColumn("_lane", F.spark_partition_id() % _LANES)
+    return laned.dropDuplicates([message_id, "_lane"]).drop("_lane").dropDuplicates([message_id])
 
 
 @contextmanager

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from rare_events.functions.numeric import is_probability
 from rare_events.functions.temporal import utc_week_start
-from rare_events.operators.joins import rows_for_keys
 from rare_events.operators.metrics import confusion_counts
 from rare_events.plans.archive import read_newest_lasso
-from rare_events.plans.collisions import KEY, is_fatal
-from rare_events.plans.preparation import update_model_table
-from rare_events.sources.batch_tables import BatchTable, KeyedTable
+from rare_events.plans.collisions import KEY, UPDATE_VERSION, is_fatal
+from rare_events.plans.preparation import build_model_table, child_rollups, roles_of
+from rare_events.sources.batch_tables import BatchTable, KeyedTable, lookup_table
 from rare_events.sources.tables import read_table, stream_table
 from rare_events.streaming.runner import Pace, first_deliveries, follow
 from rare_events.workspace import materialize, new_folder
@@ -29,24 +28,28 @@ _WEEKLY_SCHEMA = (
 def stream_lasso_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append each arriving record's score under the newest archived lasso to `scores`, once."""
+    """Append each arriving record's score under the newest archived lasso to `scores`, once.
+
+    The children are rolled up once per start, and a batch reads only the buckets of its own keys.
+    """
     output_dir = output_dir or new_folder(spark, "stream_lasso_scoring")
     lasso = read_newest_lasso(spark, data_dir)
     casualty, vehicle = (read_table(spark, data_dir, name) for name in ("casualty", "vehicle"))
+    rollups = lookup_table(child_rollups(casualty, vehicle), [KEY])
     scores = BatchTable(spark, f"{output_dir}/scores", _SCORES_SCHEMA)
 
     def score(messages: DataFrame, batch: int) -> None:
-        rows, roles = update_model_table(materialize(messages, spark), casualty, vehicle)
-        scores.write(lasso.score(rows, roles, "update_id"), batch)
+        messages = materialize(messages, spark)
+        rows = build_model_table(messages, materialize(rollups.look_up(messages)), UPDATE_VERSION)
+        scores.write(lasso.score(rows, roles_of(rows, UPDATE_VERSION), "update_id"), batch)
 
     updates = stream_table(spark, data_dir, "collision_update", pace.files_per_batch)
-    follow(first_deliveries(updates), output_dir, score, pace)
+    follow(first_deliveries(updates, "update_id"), output_dir, score, pace)
     return scores.read().drop("batch")
 
 
-def weekly_counts(messages: DataFrame, collision: DataFrame) -> DataFrame:
+def weekly_counts(messages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per model and UTC week: its messages, split into unusable ones and the confusion matrix."""
-    outcomes = rows_for_keys(collision.select(KEY, is_fatal().alias("outcome")), messages, KEY)
     valid = is_probability(F.col("score"))
     return (
         messages.join(outcomes, KEY, "left")
@@ -67,17 +70,21 @@ def stream_score_monitor(
 ) -> DataFrame:
     """Keep each model's `weekly_counts` of hits, misses and unusable scores current.
 
-    Every message counts once, however late or often it arrives.
+    Every message counts once, however late or often it arrives. Outcomes are laid out by key once
+    per start, and a batch reads only the buckets of its own keys.
     """
     output_dir = output_dir or new_folder(spark, "stream_score_monitor")
     collision = read_table(spark, data_dir, "collision")
+    outcomes = lookup_table(collision.select(KEY, is_fatal().alias("outcome")), [KEY])
     weekly = KeyedTable(spark, f"{output_dir}/weekly_counts", _WEEKLY_SCHEMA, _WEEK)
 
     def count(messages: DataFrame, batch: int) -> None:
-        weekly.add(materialize(weekly_counts(materialize(messages, spark), collision)), batch)
+        messages = materialize(messages, spark)
+        counts = weekly_counts(messages, materialize(outcomes.look_up(messages)))
+        weekly.add(materialize(counts), batch)
 
     log = stream_table(spark, data_dir, "score_log", pace.files_per_batch)
-    follow(first_deliveries(log), output_dir, count, pace)
+    follow(first_deliveries(log, "score_id"), output_dir, count, pace)
     return weekly.read()
 
 

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from rare_events.cli import jobs
 from rare_events.frames import local_table
+from rare_events.sources import batch_tables
 from rare_events.sources.batch_tables import BatchTable, KeyedTable
 from rare_events.streaming.deliveries import LineStore
 from rare_events.streaming.runner import Pace
@@ -66,18 +67,29 @@ def test_any_order_with_a_stop_and_a_restart(spark, awkward_dir, tmp_path, monke
 
 
 def assert_each_line_is_stored_once(store: LineStore, data_dir: str):
-    assert store.tables.quarantine.read().count() > store.rejected().count()
-    stored = [(*row[:3], "rejected") for row in store.rejected().collect()]
-    for name, table in store.tables.typed.items():
-        loaded = table.read().collect()
+    plain = {name: store.spark.read.parquet(table.path) for name, table in store.tables.items()}
+    waiting = store.waiting().collect()
+    assert [row[:3] for row in waiting] == [("broken", "vehicle.csv", 2)]
+    stored = [(*row[:3], "rejected") for row in plain.pop("quarantine").collect() + waiting]
+    for name, table in plain.items():
+        loaded = table.collect()
         stored += [(row.folder, f"{name}.csv", row.line_no, "loaded") for row in loaded]
     expected = support.stated(data_dir, "csv_ingest").select(range(4)).to_pylist()
     assert sorted(stored) == sorted(tuple(row.values()) for row in expected)
 
 
-def test_counters_survive_repeated_batches_and_snapshots(spark, tmp_path):
+def test_a_look_up_opens_only_the_buckets_of_its_keys(spark, monkeypatch):
+    monkeypatch.setattr(batch_tables, "BUCKET_ROWS", 50)
+    table = batch_tables.lookup_table(spark.range(1000).selectExpr("id", "-id AS value"), ["id"])
+    found = table.look_up(local_table(spark, [(3,), (3,), (700,), (5000,)], "id long"))
+    assert sorted(found.collect()) == [(3, -3), (700, -700)]
+    assert len(found.inputFiles()) <= 3 and len(table.read().inputFiles()) == 20
+
+
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_counters_survive_repeated_batches_and_snapshots(spark, tmp_path, bucketed):
     schema = "key string, amount long"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3, bucketed=bucketed)
     assert (table.last_batch(), table.read().collect()) == (None, [])
     for batch in (0, 1, 1, 2, 2, 3, 4):
         table.add(local_table(spark, [("ab"[batch % 2], 1), (None, 10), (None, 5)], schema), batch)
