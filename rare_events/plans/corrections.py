@@ -12,7 +12,7 @@ from rare_events.operators.upsert import latest_versions, newer_versions, replac
 from rare_events.plans.collisions import KEY, UPDATE_VERSION
 from rare_events.plans.preparation import linked_model_table, update_model_table
 from rare_events.sources.batch_tables import KeyedTable
-from rare_events.sources.tables import read_linked, read_table
+from rare_events.sources.tables import LinkedTables, read_linked, read_table
 from rare_events.workspace import materialize, new_folder
 
 _MERGE_SUMMARY = (
@@ -38,6 +38,14 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return latest_versions(updates.where(F.col(KEY).isNotNull()), [KEY], UPDATE_VERSION)
 
 
+def read_corrected(spark: SparkSession, data_dir: str) -> LinkedTables:
+    """The linked tables with every collision in its latest version, late ones included."""
+    tables = read_linked(spark, data_dir)
+    winners = winning_updates(read_table(spark, data_dir, "collision_update"))
+    winners = materialize(winners.drop(*UPDATE_VERSION))
+    return tables._replace(collision=materialize(replace_rows(tables.collision, winners, [KEY])))
+
+
 def _unapplied(updates: DataFrame, stored: DataFrame, *details: str) -> DataFrame:
     versions = stored.select(KEY, *UPDATE_VERSION, *details)
     winners = materialize(winning_updates(updates))

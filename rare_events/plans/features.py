@@ -5,7 +5,7 @@ Where a job holds rows out, it learns from the collisions before `first_held_out
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rare_events.operators import preprocess
+from rare_events.operators import preprocess, screening
 from rare_events.plans.collisions import (
     FATAL_NAMES,
     FIRST_HELD_OUT_YEAR,
@@ -81,6 +81,20 @@ def unseen_level_report(
     return unseen.withColumnsRenamed(FATAL_NAMES)
 
 
+def variable_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far variables repeat each other, and so share or swap their importance."""
+    return screening.associations(*stored_model_table(spark, data_dir))
+
+
+def variable_drift(
+    spark: SparkSession, data_dir: str, first_held_out_year: int = FIRST_HELD_OUT_YEAR
+) -> DataFrame:
+    """Measure how far each variable moves between the fitting years and the held-out ones."""
+    rows, roles = read_model_table(spark, data_dir)
+    marked = rows.withColumn("held_out", is_held_out(first_held_out_year))
+    return screening.drift(marked, roles, "held_out")
+
+
 JOBS = (
     feature_roles,
     standardize_numeric,
@@ -89,4 +103,6 @@ JOBS = (
     tree_design_matrix,
     fold_preprocessing_state,
     unseen_level_report,
+    variable_redundancy,
+    variable_drift,
 )

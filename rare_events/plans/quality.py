@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rare_events.frames import union_all
 from rare_events.functions.parsing import hour_of_day, parse_date, parse_number
-from rare_events.operators import profile
+from rare_events.operators import profile, screening
+from rare_events.plans import collisions
 from rare_events.plans.collisions import KEY, NUMERIC, TARGET, UNKNOWN_CODE
 from rare_events.plans.preparation import linked_model_table
 from rare_events.sources.tables import LinkedTables, read_linked
@@ -45,6 +46,25 @@ def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_quantiles(table, [TARGET], NUMERIC, QUANTILE_PERCENTS)
 
 
+def outcome_leak_screen(
+    spark: SparkSession, data_dir: str, first_held_out_year: int = collisions.FIRST_HELD_OUT_YEAR
+) -> DataFrame:
+    """Measure how well each raw column alone predicts a fatal outcome, to find outcome leaks."""
+    tables = read_linked(spark, data_dir)
+    outcome = {
+        "_actual": collisions.is_fatal(),
+        "_held_out": collisions.is_held_out(first_held_out_year),
+    }
+    labelled = tables.collision.withColumns(outcome)
+
+    def screen(rows: DataFrame) -> DataFrame:
+        own = labelled if rows is tables.collision else rows.join(labelled[KEY, *outcome], KEY)
+        names = [name for name in rows.columns if name != KEY]
+        return screening.single_column_auc(own, names, *map(F.col, outcome))
+
+    return _per_table(tables, screen)
+
+
 def link_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orphaned children, childless collisions and reported counts that disagree.
 
@@ -83,5 +103,6 @@ JOBS = (
     missing_value_profile,
     approx_distinct_levels,
     approx_numeric_quantiles,
+    outcome_leak_screen,
     link_integrity_audit,
 )

@@ -56,7 +56,7 @@ def with_column(table: pa.Table, name: str, values) -> pa.Table:
 
 def run_sql(data_dir: str, text: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in (*TABLES, "documents"):
             if Path(path := f"{data_dir}/{name}.parquet").is_file():
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
         return pa.table(connection.sql(text))

@@ -25,7 +25,8 @@ EXACT_JOBS = """
     coefficient_stability candidate_ranking stored_lasso_scoring score_contributions
     fatality_by_time_band fatality_by_level fatality_by_light_speed_pedestrian fatality_by_driver
     missing_value_profile link_integrity_audit csv_ingest csv_folder_validation csv_type_inference
-    csv_linked_rollups collision_upsert model_table_refresh
+    csv_linked_rollups collision_upsert model_table_refresh variable_redundancy variable_drift
+    prior_corrected_scores outcome_leak_screen csv_category_levels
 """.split() + list(STREAM_STATEMENTS)
 
 
