@@ -84,7 +84,7 @@ _CLAUSES = {
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_condition": "the above copyright notice and this permission notice shall be included",
     "isc_permission": "permission to use copy modify and (?:or )?distribute this software for any",
-    "bsd_preamble": "redistribution and use in source and binary forms with or without modification",
+    "bsd_preamble": "redistribution and use in source and binary forms with or without",
     "bsd_source": "redistributions of source code must retain the above copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
     "bsd_advertising": "all advertising materials mentioning features or use of this software",

@@ -6,6 +6,7 @@ needs no shuffle.
 """
 
 import re
+from itertools import starmap
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from rare_events.llm.text import bind
 
 UNKNOWN = "unknown"
 
-# A sentence ends at its stop or at a blank line, even within a comment. Other line breaks only wrap.
-_SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[ \t\r*#/;]*+\n"
+# A sentence ends at a full stop or a blank line, even within a comment, not at a line break.
+_SENTENCE_END = r"\.(?<!\bv\.)\s|\n[ \t\r*#/;]*+\n"
 _LEGAL_WORDS = "licens|warrant|redistribut"
 
 
@@ -26,8 +27,8 @@ def scan_licenses(text: Column, catalog: Catalog = CATALOG) -> Column:
     - `licenses`: each licence once, in the order of the text.
     - `family`: the most restrictive of their families. Without a licence it is `unknown` if some
       sentence sounds legal, and null otherwise.
-    - `sentence_ids`: the legal sentences in order, `unknown` for one that the catalogue lacks. Such a
-      sentence interrupts a rule, while ordinary prose does not.
+    - `sentence_ids`: the legal sentences in order, `unknown` for one that the catalogue lacks. Such
+      a sentence interrupts a rule, while ordinary prose does not.
 
     Null and empty texts have no sentences, and long texts are read whole. Nothing else of a row is
     read, so repeated rows get equal results and no name can clash.
@@ -53,27 +54,31 @@ def scan_licenses(text: Column, catalog: Catalog = CATALOG) -> Column:
 def sentence_identifiers(text: Column, catalog: Catalog = CATALOG) -> Column:
     """The identifiers of a text's legal sentences, in order."""
 
-    def has_cue(sentence: Column) -> Column:
-        return F.exists(F.lit(catalog.cues.split()), lambda cue: sentence.contains(cue))
+    def has_cue(passage: Column) -> Column:
+        return F.exists(F.lit(catalog.cues.split()), lambda cue: passage.contains(cue))
 
     def identify(sentence: Column) -> Column:
+        def place(name: str, words: str) -> Column:
+            at = F.regexp_instr(sentence, F.lit(rf"\b{words}\b"))
+            return F.struct(at.alias("at"), F.lit(name).alias("id"))
+
+        def or_unknown(known: Column) -> Column:
+            unknown = (F.size(known) == 0) & sentence.rlike(_LEGAL_WORDS)
+            return F.when(unknown, F.lit([UNKNOWN])).otherwise(known)
+
         # Headings and list items often lack a stop, so one sentence may hold several known ones.
-        places = F.array(
-            *(
-                F.struct(F.regexp_instr(sentence, F.lit(rf"\b{words}\b")).alias("at"), F.lit(name).alias("id"))
-                for name, words in catalog.sentences.items()
-            )
-        )
-        known = F.sort_array(F.filter(places, lambda place: place["at"] > 0))["id"]
-        legal = sentence.rlike(_LEGAL_WORDS)
-        return bind(known, lambda own: F.when((F.size(own) == 0) & legal, F.lit([UNKNOWN])).otherwise(own))
+        places = F.array(*starmap(place, catalog.sentences.items()))
+        return bind(F.sort_array(F.filter(places, lambda own: own["at"] > 0))["id"], or_unknown)
 
-    sentences = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), _SENTENCE_END), has_cue)
+    # Most texts have no cue at all, and are never split.
+    texts = F.filter(F.array(F.lower(text)), has_cue)
+    split = F.flatten(F.transform(texts, lambda own: F.split(own, _SENTENCE_END)))
+    sentences = F.filter(split, has_cue)
     return F.flatten(F.transform(F.transform(sentences, _normalised), identify))
 
 
 def match_rules(identifiers: Column, catalog: Catalog = CATALOG) -> Column:
-    """The distinct licences whose rules match. Each rule in turn replaces the sentences it matches."""
+    """The distinct licences whose rules match. Each rule in turn uses up its sentences."""
     sequence = F.concat(F.lit(" "), F.array_join(identifiers, " "), F.lit(" "))
     for rule in catalog.rules:
         sequence = F.regexp_replace(sequence, _rule_pattern(rule, catalog), f"<{rule.license}> ")

@@ -15,12 +15,13 @@ PREAMBLE = """/* Copyright (c) 2020 Example Ltd. All rights reserved.
 """
 SOURCE = " * 1. Redistributions of source code must retain the above copyright\n * notice.\n"
 BINARY = " * 2. Redistributions in binary form must reproduce the above copyright notice.\n"
-ENDORSE = " * 3. Our name may not be used to endorse or promote products derived from this software.\n"
+ENDORSE = " * 3. No name may be used to endorse or promote products derived from this software.\n"
 MIT = """# Permission is hereby granted, free of charge, to any person
 # obtaining a copy of this software, subject to the following conditions:
 #
 # The above copyright notice and this permission notice shall be included in all copies.
 # THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND."""
+MPL = "This Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0."
 GNU = """This program is free software; you can redistribute it and/or modify it under the terms
 of the GNU {} Public License as published by the Free Software Foundation; either version {} of
 the License, or (at your option) any later version."""
@@ -29,19 +30,25 @@ NOTICES = {
     PREAMBLE + SOURCE + BINARY + ENDORSE: (["BSD-3-Clause"], "permissive"),
     PREAMBLE + SOURCE + "Plain prose. " + BINARY: (["BSD-2-Clause"], "permissive"),
     PREAMBLE + BINARY + SOURCE: (["LicenseRef-All-Rights-Reserved"], "proprietary"),
-    PREAMBLE + SOURCE + "No warranty. " + BINARY: (["LicenseRef-All-Rights-Reserved"], "proprietary"),
+    PREAMBLE + SOURCE + "No warranty. " + BINARY: (
+        ["LicenseRef-All-Rights-Reserved"], "proprietary"
+    ),
     MIT: (["MIT"], "permissive"),
     GNU.format("General", "2"): (["GPL-2.0"], "copyleft"),
     GNU.format("Lesser General", "2.1"): (["LGPL-2.1"], "weak_copyleft"),
     GNU.format("Affero General", "3"): (["AGPL-3.0"], "copyleft"),
-    "This Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
+    MPL: (["MPL-2.0"], "weak_copyleft"),
     "// SPDX-License-Identifier: Apache-2.0\nint x;": (["Apache-2.0"], "permissive"),
     "RELEASED!! UNDER!! THE!! MIT!! LICENCE.!!": (["MIT"], "permissive"),
-    "Released under GPLv3. Photos licensed under CC BY-NC-SA 4.0": (["GPL-3.0", "CC-BY-NC-SA"], "non_commercial"),
+    "Released under GPLv3. Photos licensed under CC BY-NC-SA 4.0": (
+        ["GPL-3.0", "CC-BY-NC-SA"], "non_commercial"
+    ),
     "Available under a Creative Commons Attribution 4.0 License.": (["CC-BY"], "permissive"),
     "This is not licensed under the MIT License.": ([], "unknown"),
     "She studied at MIT under a famous chemist, all right.": ([], None),
-    corpus.prose(1, 60_000) + "\nDedicated to the public domain.": (["LicenseRef-Public-Domain"], "public_domain"),
+    corpus.prose(1, 60_000) + "\nDedicated to the public domain.": (
+        ["LicenseRef-Public-Domain"], "public_domain"
+    ),
 }
 ONE_LINE_NOTICES = {
     "Released under the MIT License.": "MIT",
@@ -65,7 +72,9 @@ def test_job_finds_the_notices_and_nothing_else(spark, medium_dir, documents):
     def letters(text: str) -> str:
         return "".join(filter(str.isalnum, text.lower()))
 
-    found = {row.doc_id: row.licenses for row in jobs.document_licenses(spark, medium_dir).collect()}
+    found = {
+        row.doc_id: row.licenses for row in jobs.document_licenses(spark, medium_dir).collect()
+    }
     assert set(ONE_LINE_NOTICES.values()) <= set(found.values())
     for document in documents:
         text, licenses = letters(document["text"]), found[document["doc_id"]]
