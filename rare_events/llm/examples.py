@@ -29,8 +29,8 @@ def sample_examples(
     over, as is a text that would not fit the limit by itself. Repeated rows count once.
     """
     order = [F.xxhash64("id"), "id", "label"]
-    known = labels.dropna().distinct()
-    chosen = materialize(top_rows(known, ["stratum"], order, "turn", limits.texts))
+    first = top_rows(labels.dropna(), ["stratum"], order, "turn", limits.texts)
+    chosen = materialize(first.groupBy(labels.columns).agg(F.min("turn").alias("turn")))
     if chosen.where(F.col("turn") == 1).count() > limits.strata:
         raise ValueError(f"Found more than {limits.strata:,} classes to learn.")
 
