@@ -22,6 +22,7 @@ _CLASSES = ("accepted", "rejected")
 _START, _END = "\x02", "\x03"
 _UNSEEN_PROBABILITY = 1 / 256
 _CALIBRATION_ONE_IN = 5
+_NEIGHBOURHOOD_BITS = 14
 # Log-ratios are added as whole numbers of this many parts, so their order cannot change a sum.
 _PARTS = 10**9
 
@@ -57,12 +58,13 @@ def filter_urls(
     """Per row: `page_id`, `host`, `path`, `rule`, `verdict`, `log_ratio` and `probability`.
 
     The longest fitting rule decides; of equally long ones, the first listed. Without one, a URL is
-    allowed if its probability of being accepted reaches `min_probability`. Unless a `model` is given,
-    one is learned from the URLs that the rules decide. Rules are meant to number some hundreds at most.
+    allowed if its probability of being accepted reaches `min_probability`. Unless a `model` is
+    given, one is learned from the URLs that the rules decide. Rules are meant to number some
+    hundreds at most.
 
-    A URL that is null or has no `://` has an empty host and path and is left to the model, null as the
-    empty string. Long URLs are scored whole. Every row is returned, also repeated ones and those with
-    a null id. Further columns are not read, so their names cannot clash.
+    A URL that is null or has no `://` has an empty host and path and is left to the model, null as
+    the empty string. Long URLs are scored whole. Every row is returned, also repeated ones and
+    those with a null id. Further columns are not read, so their names cannot clash.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"A rule's verdict is '{ALLOW}' or '{BLOCK}'.")
@@ -77,7 +79,9 @@ def filter_urls(
     )
     ruled = materialize(parsed.withColumn("rule", _longest_rule(rules)))
     if model is None:
-        model = fit_url_model(ruled.select("url", (F.col("rule.verdict") == ALLOW).alias("accepted")))
+        model = fit_url_model(
+            ruled.select("url", (F.col("rule.verdict") == ALLOW).alias("accepted"))
+        )
 
     log_odds = model.calibration.slope * F.col("log_ratio") + model.calibration.intercept
     probability = 1 / (1 + F.exp(-log_odds))
@@ -96,13 +100,16 @@ def filter_urls(
 def fit_url_model(examples: DataFrame, order: int = 4, min_count: int = 3) -> UrlModel:
     """Learn from all rows of `url` and `accepted` in which neither is null.
 
-    A fifth of the URLs, chosen by hash, calibrate what is counted from the others. Unless that fifth
-    has both classes, every URL gets its smoothed share of accepted ones, which is 0.5 without any.
+    A fifth of the URLs, chosen by hash, calibrate what is counted from the others. Unless that
+    fifth has both classes, every URL gets its smoothed share of accepted ones, which is 0.5 without
+    any.
     """
     labelled = examples.select("url", "accepted").dropna()
     held_out = F.pmod(F.xxhash64("url"), _CALIBRATION_ONE_IN) == 0
     contexts = materialize(count_contexts(labelled.where(~held_out), order, min_count))
-    unseen = materialize(labelled.where(held_out).withColumn("row", F.monotonically_increasing_id()))
+    unseen = materialize(
+        labelled.where(held_out).withColumn("row", F.monotonically_increasing_id())
+    )
     # Smoothing bounds the ratio, so this histogram has a bounded number of rows.
     histogram = (
         unseen.join(log_ratios(unseen, contexts, order), "row")
@@ -147,8 +154,10 @@ def log_ratios(urls: DataFrame, contexts: DataFrame, order: int) -> DataFrame:
     steps = look_up(distinct.select("ngram", _steps(order)), contexts, "context", "ngram")
     difference = F.log(_smoothed_probability("accepted") / _smoothed_probability("rejected"))
     ratios = steps.groupBy("ngram").agg(F.round(difference * _PARTS).cast("long").alias("parts"))
+    # Neighbouring rows share a salt, so that a task asks for a common n-gram only a few times.
+    neighbourhood = F.shiftright("row", _NEIGHBOURHOOD_BITS)
     return (
-        look_up(occurrences, materialize(ratios), "ngram", "row")
+        look_up(occurrences, materialize(ratios), "ngram", neighbourhood)
         .groupBy("row")
         .agg((F.sum("parts") / F.count("*") / _PARTS).alias("log_ratio"))
     )
@@ -165,9 +174,10 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 
 
 def _ngrams(order: int) -> Column:
-    """One `ngram` row per character of `url`, and for its end, with the `order` characters before."""
+    """One `ngram` row per character of `url` and for its end, with `order` characters before it."""
     padded = F.concat(F.lit(_START * order), lower_ascii(F.col("url")), F.lit(_END))
-    return F.explode(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."))).alias("ngram")
+    overlapping = F.lit(f"(?s)(?=(.{{{order + 1}}})).")
+    return F.explode(F.regexp_extract_all(padded, overlapping)).alias("ngram")
 
 
 def _steps(order: int) -> Column:
@@ -181,7 +191,9 @@ def _smoothed_probability(name: str) -> Column:
     """Aggregates an n-gram's steps, shortest context first, by Witten-Bell interpolation."""
     own = F.col(name)
     count = F.zeroifnull(F.try_element_at(own["counts"], "symbol")).alias("count")
-    step = F.struct(F.length("context"), count, own["total"].alias("total"), own["kinds"].alias("kinds"))
+    step = F.struct(
+        F.length("context"), count, own["total"].alias("total"), own["kinds"].alias("kinds")
+    )
     return F.aggregate(
         F.sort_array(F.collect_list(F.when(own["total"] > 0, step))),
         F.lit(_UNSEEN_PROBABILITY),
