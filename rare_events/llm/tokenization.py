@@ -27,7 +27,7 @@ def _byte_set(members: Iterable[int]) -> np.ndarray:
 
 
 _BREAKS = _byte_set(b" \n")
-_STOPS = _byte_set(b".,;:!?")
+_STOPS = _byte_set(b".,;:!?*#$%&@()")
 _LETTERS = _byte_set(value for value in range(128) if chr(value).isalpha())
 # All but the first bytes of white-space characters in UTF-8, and of special tokens.
 _WORD_STARTS = ~_byte_set([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *b"<["])
