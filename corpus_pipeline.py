@@ -52,8 +52,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents` and return the last one's result.
 
-    Each result is written as Parquet to a new folder with the stage's name, under `output_dir` or in
-    the cluster's shared folder, and is read from there by the next stage.
+    Each result is written as Parquet to a new folder with the stage's name, under `output_dir` or
+    in the cluster's shared folder, and is read from there by the next stage.
     """
     folder = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")

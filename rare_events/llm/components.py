@@ -9,10 +9,11 @@ from rare_events.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Rewire edges from a `node` to a smaller `parent` until each points to its component's smallest.
+    """Rewire edges from a `node` to a smaller `parent` until each component is one star.
 
-    This alternates large-star and small-star steps (Kiveris et al., 2014). They never add edges, and
-    the rounds grow with the logarithm of a component's size. Each step is stored, which cuts lineage.
+    This alternates large-star and small-star steps (Kiveris et al., 2014). They never add edges,
+    and the rounds grow with the logarithm of a component's size. Each step is stored, which cuts
+    lineage.
     """
     edges = materialize(edges.distinct())
     while not _are_stars(edges):

@@ -1,8 +1,9 @@
 """Exact duplicates, found by comparing recipes of content-defined chunks. Spark SQL only.
 
-Texts are cut into chunks, and each distinct chunk crosses the network once per task to have its hash
-verified against its bytes. A text is then just its recipe, the ordered list of its chunks' verified
-identifiers. Equal recipes mean equal texts, so no whole document is ever shuffled or sorted.
+Texts are cut into chunks, and each distinct chunk crosses the network once per task to have its
+hash verified against its bytes. A text is then just its recipe, the ordered list of its chunks'
+verified identifiers. Equal recipes mean equal texts, so no whole document is ever shuffled or
+sorted.
 """
 
 from collections.abc import Callable
@@ -38,8 +39,10 @@ def content_chunks(text: Column, mean_bytes: int) -> Column:
             chosen = F.pmod(F.xxhash64(unit), mean_bytes) < F.octet_length(unit)
             return chosen | (position == F.size(units))
 
-        ends = F.filter(positions(units), ends_chunk)
-        return runs_ending_at(ends, lambda first, size: F.array_join(F.slice(units, first, size), ""))
+        def joined(first: Column, size: Column) -> Column:
+            return F.array_join(F.slice(units, first, size), "")
+
+        return runs_ending_at(F.filter(positions(units), ends_chunk), joined)
 
     unit = rf"(?s)(?=.)[^\n.]{{0,{mean_bytes}}}+[\n.]?|\A\z"
     return bind(F.regexp_extract_all(text, F.lit(unit), 0), chunks)
@@ -90,7 +93,7 @@ def chunk_recipes(texts: DataFrame, chunking: Chunking = Chunking()) -> DataFram
     chunks = digested.select("doc_id", "sha256", pieces.alias("position", "chunk")).withColumn(
         "hash", F.shiftrightunsigned(F.xxhash64("chunk"), 64 - chunking.hash_bits)
     )
-    # Stored, this table has a known size. It is almost always empty, and then joins without a shuffle.
+    # Stored, this table has a known size. It is almost always empty, and needs no shuffle then.
     ambiguous = materialize(
         chunks.groupBy("hash")
         .agg(F.sort_array(F.collect_set("chunk")).alias("variants"))

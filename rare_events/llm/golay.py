@@ -1,13 +1,14 @@
 """Fuzzy keys for 64-bit fingerprints from the perfect binary Golay code (23, 12, 7).
 
-Every 23-bit word lies within three bits of exactly one codeword. Two words that differ in at most two
-bits have a word between them, and its codeword lies within four bits of both. So the codewords within
-four bits of a word, of which there are one or six, are keys that any such neighbour shares
+Every 23-bit word lies within three bits of exactly one codeword. Two words that differ in at most
+two bits have a word between them, and its codeword lies within four bits of both. So the codewords
+within four bits of a word, of which there are one or six, are keys that any such neighbour shares
 (Berkovich and El-Qawasmeh, 2000).
 
 A codeword's index has only 12 bits, too few to tell a corpus apart. A fingerprint is therefore cut
-into three segments of two halves each. A key decodes one segment, ignores some other halves and keeps
-the rest exactly, and there are enough such views for one to fit wherever the differences fall.
+into three segments of two halves each. A key decodes one segment, ignores some other halves and
+keeps the rest exactly, and there are enough such views for one to fit wherever the differences
+fall.
 """
 
 from collections.abc import Iterator
@@ -87,7 +88,9 @@ class Decoder:
         errors = self._errors[self._firsts[syndromes[owners]] + turns]
         return owners, (words[owners] ^ errors) >> _CHECK_BITS
 
-    def keys(self, prints: np.ndarray, views: list[View]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def keys(
+        self, prints: np.ndarray, views: list[View]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per view, keys with their fingerprints. View and index take the segment's place."""
         for number, view in enumerate(views):
             low, high = _BOUNDS[2 * view.segment], _BOUNDS[2 * view.segment + 2]

@@ -39,11 +39,15 @@ def with_group_totals(
     partial = salted.groupBy(key, "_salt").agg(
         *(fold(value).alias(name) for name, (fold, value) in totals.items())
     )
-    whole = partial.withColumns({name: fold(name).over(group) for name, (fold, _) in totals.items()})
+    whole = partial.withColumns(
+        {name: fold(name).over(group) for name, (fold, _) in totals.items()}
+    )
     return salted.join(whole, [key, "_salt"], "left").drop("_salt")
 
 
-def with_offsets(rows: DataFrame, key: str, draw: Column, ties: Column, amount: Column) -> DataFrame:
+def with_offsets(
+    rows: DataFrame, key: str, draw: Column, ties: Column, amount: Column
+) -> DataFrame:
     """Add `offset`, the sum of `amount` over the earlier rows of the same non-null key.
 
     Rows are ordered by `draw`, which should be spread over [0, 1), and then by `ties`. Ranges of

@@ -50,7 +50,9 @@ def multivariate_hypergeometric(urns: Column, draws: Column, seed: Column) -> Co
         return F.aggregate(own, F.lit(0).cast("long"), lambda total, urn: total + urn)
 
     def split(count: Column, first: Column, half: Column) -> Column:
-        sides = F.array(items(first, half), items(first + half, half), F.xxhash64(seed, first, half))
+        sides = F.array(
+            items(first, half), items(first + half, half), F.xxhash64(seed, first, half)
+        )
         drawn = bind(sides, lambda own: hypergeometric(own[0], own[1], count, own[2]))
         return bind(drawn, lambda left: F.array(left, count - left))
 
@@ -58,15 +60,18 @@ def multivariate_hypergeometric(urns: Column, draws: Column, seed: Column) -> Co
         return F.flatten(F.transform(counts, lambda count, run: split(count, 2 * run * half, half)))
 
     levels = F.length(F.bin(F.size(urns) - 1))
-    halves = F.transform(F.sequence(levels - 1, F.lit(0)), lambda level: F.pow(2, level).cast("int"))
+    halves = F.transform(
+        F.sequence(levels - 1, F.lit(0)), lambda level: F.pow(2, level).cast("int")
+    )
     return F.slice(F.aggregate(halves, F.array(draws.cast("long")), split_all), 1, F.size(urns))
 
 
 def deal_to_shards(root: DataFrame, total: int, shards: int, seed: int) -> DataFrame:
     """Split one row's array of `quotas`, which sum to `total`, down a binary tree of shards.
 
-    Returns per `shard` its own `quotas` and, as `firsts`, what the shards before it got. Shard sizes
-    differ by one item at most, and their contents are distributed as after a full random shuffle.
+    Returns per `shard` its own `quotas` and, as `firsts`, what the shards before it got. Shard
+    sizes differ by one item at most, and their contents are distributed as after a full random
+    shuffle.
     """
 
     def items_before(shard: Column) -> Column:

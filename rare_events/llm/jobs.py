@@ -34,8 +34,9 @@ URL_RULES = (
 # The result of `exact_copies`, stated for DuckDB.
 EXACT_COPIES_SQL = """
 WITH normalised AS (
-    SELECT doc_id,
-           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    SELECT doc_id, translate(
+        coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS text
     FROM documents
 )
 SELECT doc_id,
@@ -88,11 +89,13 @@ def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that are equal but for the case of A-Z, keeping the newest of each."""
+    """Group the documents that are equal but for the case of A-Z, keeping each one's last id."""
     return exact_dedup.find_exact_copies(read_table(spark, data_dir, "documents")).drop("n_chunks")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences, and give each piece's place and a checksum of its ids."""
     docs = read_documents(spark, data_dir)
     pieces = packing.cut_pieces(docs, packing_vocabulary(tokenizer_dir), SEQUENCE_TOKENS)
@@ -133,7 +136,7 @@ def stored_token_ids(
     output_dir: str | None = None,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Write all documents as token files, read them back, and give each one's place and checksum."""
+    """Write all documents as token files, and read back each one's place and checksum."""
     folder = output_dir or new_folder(spark, "token_files")
     vocabulary = Vocabulary.load("word_bpe_49k.json", end_id=1, folder=tokenizer_dir)
     token_files.write_token_files(read_table(spark, data_dir, "documents"), vocabulary, folder)

@@ -1,8 +1,9 @@
 """Language identification, word by word, with a linear-chain conditional random field.
 
-A word's evidence is its prefixes, suffixes, character n-grams and the lexicons that list it. Learned
-transitions tie it to its neighbours. Documents carry only one label each, so training splices runs
-of words from a bounded sample of them into code-switched chains whose word labels are known.
+A word's evidence is its prefixes, suffixes, character n-grams and the lexicons that list it.
+Learned transitions tie it to its neighbours. Documents carry only one label each, so training
+splices runs of words from a bounded sample of them into code-switched chains whose word labels are
+known.
 """
 
 import string
@@ -81,7 +82,9 @@ class LanguageModel:
         marginals = crf.forward_backward(potentials, self.transitions, lengths).marginals()
 
         voting = lettered[words.ids]
-        votes = np.array([np.bincount(words.owners, own * voting, len(texts)) for own in marginals.T])
+        votes = np.array(
+            [np.bincount(words.owners, own * voting, len(texts)) for own in marginals.T]
+        )
         totals = votes.sum(axis=0)
         names = pa.array([*self.languages, UNDETERMINED])
         found = {
@@ -208,7 +211,9 @@ def _gradients(
     return np.array(of_weights, np.float32), pairs - posterior.transition_counts(followers)
 
 
-def _spans(labels: np.ndarray, owners: np.ndarray, decided: np.ndarray, names: pa.Array) -> pa.Array:
+def _spans(
+    labels: np.ndarray, owners: np.ndarray, decided: np.ndarray, names: pa.Array
+) -> pa.Array:
     """Per text, its runs of equal labels; none for a text that is not `decided`."""
     starts = np.flatnonzero(np.diff(labels, prepend=-1) | np.diff(owners, prepend=-1))
     sizes = np.diff(starts, append=len(labels))

@@ -1,7 +1,7 @@
 """Removing blocks of lines that the corpus repeats, found by content-defined chunking.
 
-A rolling hash runs over the hashes of a text's lines, and the text is cut where that hash is a local
-minimum. A cut thus depends only on the few lines around it, and a repeated block is cut alike
+A rolling hash runs over the hashes of a text's lines, and the text is cut where that hash is a
+local minimum. A cut thus depends only on the few lines around it, and a repeated block is cut alike
 wherever it stands. Chunks are counted by hash. Only those with a repeated hash are fetched and
 compared byte by byte, and each one's first occurrence stays.
 """
@@ -40,8 +40,8 @@ def remove_repeated_chunks(
 
     "Before" is by id, null last, then by line, so repeats within one text go too. The lines at the
     edge of a repeated block stay if they share their chunk with new lines, as do blank chunks and
-    short lines that repeat alone. Null and empty texts are unchanged, and long texts are read whole.
-    Rows with the same id and text are one document and get the same result.
+    short lines that repeat alone. Null and empty texts are unchanged, and long texts are read
+    whole. Rows with the same id and text are one document and get the same result.
 
     `removed_col` adds, or replaces, a column with the numbers of the removed lines, from 1. Other
     columns pass through whatever their names. `drop_emptied` drops rows that lose all their words.

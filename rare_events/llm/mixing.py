@@ -66,8 +66,10 @@ def plan_mix(
     and empty texts have size 0 and are left out, and long texts are never cut. Rows with the same
     id, text and source all count and are taken together. Further columns are not read.
     """
-    if min(settings.share, settings.max_epochs) < 0 or min(settings[2:4]) < 1:
-        raise ValueError("Shares and epochs cannot be negative, nor blocks and shards empty.")
+    if min(settings.share, settings.max_epochs) < 0:
+        raise ValueError("The share and the epochs cannot be negative.")
+    if not 1 <= settings.block_words <= settings.shard_words:
+        raise ValueError("A block needs at least one word, and a shard at least one block.")
     sized = docs.select(
         _key(id_col, text_col, source_col).alias("key"),
         F.struct(column(source_col).cast("string").alias("name")).alias("source"),
@@ -80,7 +82,7 @@ def plan_mix(
 
 
 def mix_report(mix: Mix) -> DataFrame:
-    """Per input row: its size, its source's size and target, the words `taken`, and their `places`."""
+    """Per row: its size, its source's size and target, the words `taken` and their places."""
     places = F.sort_array(F.collect_list(F.struct("shard", "position"))).alias("places")
     return (
         mix.documents.join(mix.schedule.groupBy("key").agg(places), "key", "left")
@@ -138,7 +140,8 @@ def _source_targets(units: DataFrame, weights: Weights, settings: MixSettings) -
     """Per source: its `number`, `source_size`, `target` and `quota` of blocks.
 
     Sources reach their limit in the order of limit per weight. Supposing that those before a source
-    have, the rest share what is left at some level per weight; the highest such level is the true one.
+    have, the rest share what is left at some level per weight; the highest such level is the true
+    one.
     """
     limit, weight = F.col("source_size") * float(settings.max_epochs), F.col("weight")
     everything = Window.partitionBy()
@@ -178,7 +181,9 @@ def _shards_of_blocks(sources: DataFrame, settings: MixSettings) -> DataFrame:
     """The `shard` of every `block` of every source `number`."""
     total = sources.agg(F.zeroifnull(F.sum("quota"))).first()[0]
     shards = max(1, math.ceil(total * settings.block_words / settings.shard_words))
-    root = sources.agg(F.sort_array(F.collect_list(F.struct("number", "quota")))["quota"].alias("quotas"))
+    root = sources.agg(
+        F.sort_array(F.collect_list(F.struct("number", "quota")))["quota"].alias("quotas")
+    )
     runs = deal_to_shards(root, total, shards, settings.seed).select(
         "shard", F.posexplode(F.arrays_zip("quotas", "firsts")).alias("number", "run")
     )

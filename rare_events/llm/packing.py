@@ -1,9 +1,9 @@
 """Packing documents into training sequences by best-two-fit (Friesen and Langston, 1991).
 
 Pieces of equal length are interchangeable, so the whole corpus is packed as one problem from the
-histogram of its piece lengths, which has no more rows than a sequence has tokens. That gives a short
-list of sequence layouts with their repeat counts, and each piece takes its slot by its rank among
-the pieces of its length. The packing is therefore as tight on a thousand executors as on one.
+histogram of its piece lengths, which has no more rows than a sequence has tokens. That gives a
+short list of sequence layouts with their repeat counts, and each piece takes its slot by its rank
+among the pieces of its length. The packing is therefore as tight on a thousand executors as on one.
 """
 
 from collections.abc import Iterator
@@ -22,6 +22,7 @@ from rare_events.llm.tokenization import Vocabulary, as_binary, encoder_per_work
 from rare_events.workspace import materialize
 
 _PLACEMENT = ("sequence_id", "offset")
+_SLOT_RUN = "length long, first_rank long, end_rank long, first_sequence long, each int, start int"
 
 
 class Layout(NamedTuple):
@@ -41,8 +42,8 @@ def cut_pieces(
     """Tokenise whole texts into rows of `doc_id`, `piece`, `start`, `length` and binary `ids`.
 
     Only a document longer than `capacity` is cut, into full pieces after a first that may be
-    shorter. A null or empty text is the end id alone. Every row is a document, also a repeated row or
-    one with a null id. Further columns are not read, so their names cannot clash.
+    shorter. A null or empty text is the end id alone. Every row is a document, also a repeated row
+    or one with a null id. Further columns are not read, so their names cannot clash.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
@@ -67,15 +68,18 @@ def cut_pieces(
 
     texts = docs.select(column(id_col).alias("doc_id"), readable(column(text_col)).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(
+        cut, f"doc_id {id_type}, piece int, start long, length long, ids binary"
+    )
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each row of `doc_id`, `piece` and `length` a `sequence_id` and a gapless `offset`.
 
-    Sequences are numbered from 0 without gaps. Equal lengths take their turns in a repeatable random
-    order, and repeated rows each get a slot. Other columns pass through, except that earlier ones
-    with the two new names are replaced. A length that is null or outside 1 to `capacity` is an error.
+    Sequences are numbered from 0 without gaps. Equal lengths take their turns in a repeatable
+    random order, and repeated rows each get a slot. Other columns pass through, except that earlier
+    ones with the two new names are replaced. A length that is null or outside 1 to `capacity` is an
+    error.
     """
     carried = [name for name in pieces.columns if name not in _PLACEMENT]
     length = F.col("length").cast("long")
@@ -89,8 +93,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     counts = np.zeros(capacity + 1, np.int64)
     for size, count in rows.groupBy("length").count().collect():
         counts[size] = count
-    schema = "length long, first_rank long, end_rank long, first_sequence long, each long, start long"
-    slots = local_table(pieces.sparkSession, _slot_runs(best_two_fit(counts)), schema)
+    slots = local_table(pieces.sparkSession, _slot_runs(best_two_fit(counts)), _SLOT_RUN)
 
     identity = F.struct("row.doc_id", "row.piece")
     ranked = with_offsets(rows, "length", uniform_draw(identity), identity, F.lit(1))
@@ -108,14 +111,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its binary `ids`, and the `pieces` that mark its document boundaries."""
+    """One row per sequence: its binary `ids`, and the `pieces` that mark its documents."""
     parts = F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids"))
     return (
         packed.groupBy("sequence_id")
         .agg(F.sort_array(parts).alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda ids, own: F.concat(ids, own)).alias("ids"),
             F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
         )
     )

@@ -79,7 +79,9 @@ class PlaneWriter:
         documents_at = self._sink.tell()
         with pa.ipc.new_stream(self._sink, documents.schema) as stream:
             stream.write_table(documents)
-        self._sink.write(struct.pack(_TRAILER, self._offsets[-1], documents_at, *self._layout, _MAGIC))
+        self._sink.write(
+            struct.pack(_TRAILER, self._offsets[-1], documents_at, *self._layout, _MAGIC)
+        )
         return documents
 
     def _write_chunk(self) -> None:

@@ -121,7 +121,9 @@ def _counts(texts: pa.Array, words: arrays.Words) -> dict[str, np.ndarray]:
     return {
         "n_words": total(),
         "word_chars": total(pc.utf8_length(words.vocabulary).to_numpy()[words.ids]),
-        "n_symbols": total(pc.count_substring_regex(words.vocabulary, SYMBOLS).to_numpy()[words.ids]),
+        "n_symbols": total(
+            pc.count_substring_regex(words.vocabulary, SYMBOLS).to_numpy()[words.ids]
+        ),
         "n_dup_lines": np.fromiter(map(_repeated_lines, texts.cast(pa.binary()).to_pylist()), "i8"),
         "n_repeat_words": total(_in_repeated_window(words)),
     }

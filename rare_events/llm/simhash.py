@@ -1,8 +1,9 @@
 """Near duplicates by SimHash fingerprints (Charikar, 2002), matched through Golay-code keys.
 
-Equal fingerprints are merged first, so copies cost nothing. Each distinct fingerprint gets fuzzy keys,
-of which any two within the distance share one. Fingerprints with the same key are joined and verified
-by their true distance, and a task passes on only a spanning forest of its links, never all pairs.
+Equal fingerprints are merged first, so copies cost nothing. Each distinct fingerprint gets fuzzy
+keys, of which any two within the distance share one. Fingerprints with the same key are joined and
+verified by their true distance, and a task passes on only a spanning forest of its links, never all
+pairs.
 """
 
 from collections.abc import Iterator
@@ -63,11 +64,11 @@ def find_near_copies(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Per row: `doc_id`, its `fingerprint` in hex, and `component_id`, the smallest id linked to it.
+    """Per row: `doc_id`, its `fingerprint` in hex, and `component_id`, the smallest id it reaches.
 
     No link is missed, and chains of links are followed to their end. Texts without words are linked
-    like any others, and long texts are read whole. Repeated rows get the same result. A component's id
-    is null only if all its ids are. Further columns are not read, so their names cannot clash.
+    like any others, and long texts are read whole. Repeated rows get the same result. A component's
+    id is null only if all its ids are. Further columns are not read, so their names cannot clash.
     """
     return _components(docs, similarity, id_col, text_col).select(
         F.col("key.id").alias("doc_id"),
@@ -97,7 +98,7 @@ def drop_near_copies(
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Edges from `node` to a smaller `parent` that connect distinct `node`s just as all links do."""
+    """Edges from `node` to a smaller `parent` that connect distinct `node`s as all links do."""
     views = golay.views_for(max_distance)
     # In a bucket larger than this, trying every allowed difference is less work than all pairs.
     crowd = max(len(golay.bit_flips(view.free_bits, max_distance)) for view in views)
@@ -143,8 +144,8 @@ def _components(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Sorted rows as lines of keys and fingerprints, regrouped so that no key is divided.
 
-    The fingerprints of one key are distinct and agree in most bits, so their number has a bound that
-    does not depend on the corpus.
+    The fingerprints of one key are distinct and agree in most bits, so their number has a bound
+    that does not depend on the corpus.
     """
     rest = np.empty((2, 0), np.int64)
     for batch in batches:

@@ -38,8 +38,9 @@ def write_token_files(
 ) -> DataFrame:
     """Write every whole text to a folder that has no manifest yet, and return the manifest.
 
-    It has per `file` its `first_doc_id`, `last_doc_id`, `n_documents`, `n_tokens`, and the `start` of
-    its ids in the corpus. A file is closed once it has `file_ids` ids, and no document spans two.
+    It has per `file` its `first_doc_id`, `last_doc_id`, `n_documents`, `n_tokens`, and the `start`
+    of its ids in the corpus. A file is closed once it has `file_ids` ids, and no document spans
+    two.
 
     A null or empty text is the end id alone. Null ids come last, equal ids are ordered by text, and
     repeated rows are each written. An empty table gives an empty manifest. Further columns are not
@@ -50,7 +51,7 @@ def write_token_files(
         raise ValueError("Planes have 1 or 8 bits, and a chunk at least one id.")
     if files.exists(spark, f"{path}/manifest"):
         raise FileExistsError(f"The folder '{path}' already holds token files.")
-    location, encoder = _location(spark, path), encoder_per_worker(spark, vocabulary)
+    location, encoder = files.task_uri(spark, path), encoder_per_worker(spark, vocabulary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = FileSystem.from_uri(location)
@@ -64,7 +65,8 @@ def write_token_files(
 
     texts = docs.select(column(id_col).alias("doc_id"), readable(column(text_col)).alias("text"))
     by_id, id_type = F.col("doc_id").asc_nulls_last(), texts.dtypes[0][1]
-    schema = f"file string, first_doc_id {id_type}, last_doc_id {id_type}, n_documents long, n_tokens long"
+    id_range = f"first_doc_id {id_type}, last_doc_id {id_type}"
+    schema = f"file string, {id_range}, n_documents long, n_tokens long"
     ordered = texts.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
     listed = materialize(ordered.mapInArrow(write, schema))
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
@@ -74,7 +76,7 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document: `doc_id`, its `start` in the corpus, `n_tokens` and its binary `ids`."""
-    manifest, location = spark.read.parquet(f"{path}/manifest"), _location(spark, path)
+    manifest, location = spark.read.parquet(f"{path}/manifest"), files.task_uri(spark, path)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = FileSystem.from_uri(location)
@@ -87,12 +89,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return tasks.mapInArrow(read, f"doc_id {id_type}, start long, n_tokens long, ids binary")
 
 
-def _location(spark: SparkSession, path: str) -> str:
-    """The full URI that Spark means by a path, so that PyArrow opens the same folder."""
-    file_system, located = files.locate(spark, path)
-    return file_system.makeQualified(located).toUri().toASCIIString()
-
-
 def _fill(writer: PlaneWriter, encoded: Iterator[tuple], room: int) -> pa.Table:
     for rows, ids, lengths in encoded:
         # Taking a copy frees the batch of texts that the id column shares its memory with.

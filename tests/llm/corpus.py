@@ -41,7 +41,7 @@ def odd_rows() -> list[tuple]:
         (902, " \t\r\n\x0b\x0c\n", "en", ""),
         (903, "one", "en", "a"),
         (904, "12 + 34", "en", "b"),
-        (905, "ÄÖ İstanbul\u00a0ΣΟΦΟΣ \u2003 語 😀 e\u0301 \x1c\x85 it's\n\n<|endoftext|>\0", "de", "é"),
+        (905, "Äİs\u00a0ΟΣ \u2003 語 😀 e\u0301 \x1c\x85 it's\n\n<|endoftext|>\0", "de", "é"),
         (906, prose("long", 60_000), "en", "b"),
         (907, "x" * 50_000, "en", "b"),
         (908, prose("twice", 80), "en", None),

@@ -32,7 +32,8 @@ def test_odd_rows_and_colliding_hashes(spark, as_on_a_cluster, chunking):
 
 def test_chunks_rejoin_and_survive_an_insertion(spark):
     text = corpus.prose(1, 5000)
-    rows = [(1, text), (2, "A new start. " + text), *(row for row in corpus.odd_rows() if row[1] is not None)]
+    rows = [(1, text), (2, "A new start. " + text)]
+    rows += [row for row in corpus.odd_rows() if row[1] is not None]
     found = corpus.frame(spark, rows).select("text", content_chunks(F.col("text"), 500)).collect()
     assert all(chunks and "".join(chunks) == own for own, chunks in found)
     before, after = (dict(found)[own] for _, own in rows[:2])

@@ -11,14 +11,18 @@ from tests.llm import corpus
 
 def chunks_by_hand(lines: list[str]) -> list[range]:
     hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
-    rolling = [((own << 1 | own >> 63) % 2**64 ^ after) ^ 2**63 for own, after in pairwise([*hashes, 0])]
+    rolling = [
+        ((own << 1 | own >> 63) % 2**64 ^ after) ^ 2**63 for own, after in pairwise([*hashes, 0])
+    ]
     cuts = [
         end
         for end in range(2, len(lines) - 1)
         if rolling[end - 2] > rolling[end - 1] <= rolling[end]
     ]
     blocks = [range(low, high) for low, high in pairwise([0, *cuts, len(lines)]) if high - low > 1]
-    return blocks + [range(n, n + 1) for n, line in enumerate(lines) if len(corpus.words_of(line)) > 50]
+    return blocks + [
+        range(n, n + 1) for n, line in enumerate(lines) if len(corpus.words_of(line)) > 50
+    ]
 
 
 def cleaned_by_hand(rows: list[tuple]) -> Counter:
@@ -48,7 +52,8 @@ def test_odd_rows_and_colliding_hashes(spark, as_on_a_cluster, hash_bits):
     cleaned = remove_repeated_chunks(docs, Chunking(hash_bits=hash_bits), removed_col="removed")
     found = cleaned.collect()
     assert cleaned.columns == docs.columns
-    assert Counter((row.doc_id, row.text, len(row.removed)) for row in found) == cleaned_by_hand(rows)
+    results = Counter((row.doc_id, row.text, len(row.removed)) for row in found)
+    assert results == cleaned_by_hand(rows)
     assert all(row[name] == name for row in found for name in corpus.CLASHING if name != "removed")
 
 

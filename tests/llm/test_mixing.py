@@ -35,9 +35,12 @@ def check_report(report: list, rows: list[tuple], weights: dict | None = None, s
     sizes = {name: sum(row.size for row in own) for name, own in by_source.items()}
     for name, target in targets_by_hand(sizes, weights, share).items():
         own = by_source[name]
-        assert all(row.source_size == sizes[name] and row.target == pytest.approx(target) for row in own)
+        assert all(
+            row.source_size == sizes[name] and row.target == pytest.approx(target) for row in own
+        )
         assert all(row.taken in [row.size * times for times in range(4)] for row in own)
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1e-6
+        miss = abs(sum(row.taken for row in own) - target)
+        assert miss <= max(row.size for row in own) / 2 + 1e-6
 
 
 def test_job_meets_the_targets(spark, medium_dir, documents):
@@ -57,7 +60,9 @@ def test_odd_rows_are_reported_and_mixed(spark, weights, share):
 
 
 def test_shards_are_even_mixed_and_independent_of_partitioning(spark, as_on_a_cluster):
-    rows = [(number, "w " * (5 + number % 11), None, "aaaabc"[number % 6]) for number in range(3000)]
+    rows = [
+        (number, "w " * (5 + number % 11), None, "aaaabc"[number % 6]) for number in range(3000)
+    ]
 
     def report(partitions: int) -> list:
         with support.settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
@@ -90,10 +95,14 @@ def test_draws_follow_the_multivariate_hypergeometric_law(spark):
 def test_the_tree_deals_every_quota_exactly(spark):
     quotas, shards = [300_000, 7, 0, 100_000], 101
     root = spark.range(1).select(F.lit(quotas).cast("array<long>").alias("quotas"))
-    numbers, dealt, firsts = map(np.array, zip(*sorted(deal_to_shards(root, sum(quotas), shards, 1).collect())))
+    numbers, dealt, firsts = map(
+        np.array, zip(*sorted(deal_to_shards(root, sum(quotas), shards, 1).collect()))
+    )
     assert numbers.tolist() == list(range(shards)) and dealt.sum(axis=0).tolist() == quotas
     assert np.ptp(dealt.sum(axis=1)) == 1 and (firsts == dealt.cumsum(axis=0) - dealt).all()
-    assert dealt[:, 0].std() == pytest.approx(math.sqrt(sum(quotas) / shards * 0.75 * 0.25), rel=0.25)
+    assert dealt[:, 0].std() == pytest.approx(
+        math.sqrt(sum(quotas) / shards * 0.75 * 0.25), rel=0.25
+    )
 
 
 def test_empty_table(spark):

@@ -33,7 +33,9 @@ def packed_by_histogram(lengths: list[int], capacity: int) -> list[list[int]]:
 
 def pieces_by_hand(rows: list[tuple], capacity: int) -> Counter:
     pieces = Counter()
-    for row, ids in zip(rows, corpus.token_ids(jobs.packing_vocabulary(), [row[1] for row in rows])):
+    for row, ids in zip(
+        rows, corpus.token_ids(jobs.packing_vocabulary(), [row[1] for row in rows])
+    ):
         for piece, end in enumerate(reversed(range(len(ids), 0, -capacity))):
             own = ids[max(end - capacity, 0) : end]
             pieces[row[0], piece, end - len(own), len(own), zlib.crc32(np.array(own, "<u4"))] += 1

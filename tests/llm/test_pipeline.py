@@ -16,11 +16,15 @@ def test_each_stage_works_on_all_that_the_last_one_kept(spark, small_dir, tmp_pa
     docs, labels = corpus.frame(spark, given + corpus.odd_rows()), support.read(small_dir, "labels")
     data_dir = support.write_tables(tmp_path, {"documents": docs.toArrow(), "labels": labels})
     packed = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out").collect()
-    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [
+        spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]
+    ]
     assert all(stage.dtypes == docs.dtypes for stage in stages)
     good, cleaned, distinct, mixed = (stage.collect() for stage in stages)
 
-    kept, marks = {row.doc_id for row in good}, {own["doc_id"]: own["quality"] for own in labels.to_pylist()}
+    kept, marks = {row.doc_id for row in good}, {
+        own["doc_id"]: own["quality"] for own in labels.to_pylist()
+    }
     for doc_id, text, *_ in given:
         if doc_id in marks:
             assert (doc_id in kept) == (marks[doc_id] == 1 and not counted_by_hand(text)[-1])
@@ -29,7 +33,9 @@ def test_each_stage_works_on_all_that_the_last_one_kept(spark, small_dir, tmp_pa
     assert Counter(row[:2] for row in cleaned) == Counter(rest)
     assert all(row.n_chars == len(row.text) for row in cleaned)
 
-    assert {row.doc_id for row in distinct} == {first for _, _, first in components_by_hand(cleaned)}
+    assert {row.doc_id for row in distinct} == {
+        first for _, _, first in components_by_hand(cleaned)
+    }
     assert set(distinct) <= set(cleaned) and len(set(distinct)) == len(distinct)
 
     def words(rows: list) -> int:
@@ -38,7 +44,9 @@ def test_each_stage_works_on_all_that_the_last_one_kept(spark, small_dir, tmp_pa
     assert set(mixed) < set(distinct) and max(Counter(mixed).values()) == 3
     assert words(mixed) == pytest.approx(words(distinct), rel=0.25)
 
-    assert Counter(row[:4] for row in packed) == Counter(own[:4] for own in pieces_by_hand(mixed, 1024).elements())
+    assert Counter(row[:4] for row in packed) == Counter(
+        own[:4] for own in pieces_by_hand(mixed, 1024).elements()
+    )
     assert sequence_count(packed, 1024) > 0
 
 

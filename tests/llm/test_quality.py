@@ -18,7 +18,9 @@ def counted_by_hand(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if corpus.words_of(line)]
     windows = [tuple(words[low : low + 5]) for low in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {low + shift for low, own in enumerate(windows) if seen[own] > 1 for shift in range(5)}
+    repeated = {
+        low + shift for low, own in enumerate(windows) if seen[own] > 1 for shift in range(5)
+    }
     return (
         len(words),
         sum(map(len, words)),

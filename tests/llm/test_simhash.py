@@ -31,7 +31,9 @@ def components_by_hand(rows: list[tuple]) -> Counter:
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0]))
     prints = np.array([fingerprint_by_hand(row[1]) for row in rows], np.uint64)
     firsts = smallest_linked(prints, 2)
-    return Counter((row[0], f"{own:016x}", rows[first][0]) for row, own, first in zip(rows, prints, firsts))
+    return Counter(
+        (row[0], f"{own:016x}", rows[first][0]) for row, own, first in zip(rows, prints, firsts)
+    )
 
 
 def test_the_code_is_perfect():
