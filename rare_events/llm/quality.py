@@ -5,7 +5,6 @@ sample of labelled texts and then scores every whole text in Arrow batches, with
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -46,6 +45,11 @@ class Thresholds(NamedTuple):
     max_repeat_percent: int = 20
     min_probability: float = 0.5
 
+    def failed(self, counts: dict[str, np.ndarray]) -> np.ndarray:
+        """Whether each text has too few words, or too many repeated ones."""
+        words, repeated = counts["n_words"], counts["n_repeat_words"]
+        return (words < self.min_words) | (100 * repeated > self.max_repeat_percent * words)
+
 
 @dataclass(frozen=True, eq=False)
 class QualityModel:
@@ -54,14 +58,16 @@ class QualityModel:
     weights: np.ndarray
     bias: float
     calibration: Calibration
+    thresholds: Thresholds
 
-    def assess(self, text: Column, thresholds: Thresholds = Thresholds()) -> Column:
-        """A struct with a text's counts, its `probability` of being good, and the verdict.
+    def assess(self, text: Column) -> Column:
+        """A struct with a text's counts and its verdict.
 
         - `n_words`, `word_chars`, `n_symbols`: words, their characters, and those among `SYMBOLS`.
         - `n_dup_lines`: lines with a word that equal an earlier line.
         - `n_repeat_words`: words within any five-word window that the text holds more than once.
         - `base_failed`: too few words, or too many repeated ones.
+        - `probability`: that the text is good, given that it passes those rules.
         - `kept`: not `base_failed`, and the probability reaches its threshold; a tie is kept.
 
         A null text is empty: its counts are 0 and it fails. Texts of any length are read whole.
@@ -74,10 +80,8 @@ class QualityModel:
             owners, buckets, values = _features(texts, words)
             margins = np.bincount(owners, values * self.weights[buckets], len(texts)) + self.bias
             probability = self.calibration.probabilities(margins)
-            failed = (counts["n_words"] < thresholds.min_words) | (
-                100 * counts["n_repeat_words"] > thresholds.max_repeat_percent * counts["n_words"]
-            )
-            kept = ~failed & (probability >= thresholds.min_probability)
+            failed = self.thresholds.failed(counts)
+            kept = ~failed & (probability >= self.thresholds.min_probability)
             verdict = {"base_failed": failed, "kept": kept, "probability": probability}
             return pa.record_batch(counts | verdict).to_struct_array()
 
@@ -87,6 +91,7 @@ class QualityModel:
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
+    thresholds: Thresholds = Thresholds(),
     limits: SampleLimits = SAMPLE,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -94,6 +99,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from a sample, within `limits`, of the documents that `labels` marks good (1) or not.
 
+    Only texts that pass the counted rules are learned from, since only those are left to the
+    classifier. Otherwise it would learn to distrust any short text, good ones too.
+
     One regression is fitted without each fold. Their mean is the model, and their scores of the
     folds they did not see calibrate it. Unless both classes occur, every text gets the smoothed
     share of good labels, which is 0.5 without any.
@@ -104,14 +112,14 @@ def fit_quality_model(
         F.pmod(F.hash(column(id_col)), limits.strata).alias("stratum"),
     )
     examples = sample_examples(docs, marked, limits, id_col, text_col)
-    texts, good = examples["text"].combine_chunks(), examples["label"].to_numpy()
-    rows = [row for own in arrays.slices(texts, _SLICE_BYTES) for row in _sparse_rows(texts[own])]
+    rows, good = _training_rows(examples, thresholds)
     weights, biases = _descend(rows, good)
     unseen = [
         values @ weights[buckets, row % _FOLDS] + biases[row % _FOLDS]
         for row, (buckets, values) in enumerate(rows)
     ]
-    return QualityModel(weights.mean(axis=1), float(biases.mean()), fit_calibration(unseen, good))
+    calibration = fit_calibration(unseen, good)
+    return QualityModel(weights.mean(axis=1), float(biases.mean()), calibration, thresholds)
 
 
 def _counts(texts: pa.Array, words: arrays.Words) -> dict[str, np.ndarray]:
@@ -161,14 +169,21 @@ def _features(texts: pa.Array, words: arrays.Words) -> tuple[np.ndarray, np.ndar
     return owners, cells & (2**FEATURE_BITS - 1), np.sqrt(shares)
 
 
-def _sparse_rows(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    owners, buckets, values = _features(texts, arrays.split_words(texts))
-    buckets, values = buckets.astype(np.int32), values.astype(np.float32)
-    bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-    return [(buckets[low:high], values[low:high]) for low, high in pairwise(bounds)]
+def _training_rows(examples: pa.Table, thresholds: Thresholds) -> tuple[list[tuple], list[bool]]:
+    """The buckets and values of each example that passes the rules, and their labels."""
+    all_texts, rows, good = examples["text"].combine_chunks(), [], []
+    for own in arrays.slices(all_texts, _SLICE_BYTES):
+        texts, labels = all_texts[own], examples["label"][own].to_pylist()
+        words = arrays.split_words(texts)
+        owners, buckets, values = _features(texts, words)
+        for text in np.flatnonzero(~thresholds.failed(_counts(texts, words))):
+            span = slice(*np.searchsorted(owners, [text, text + 1]))
+            rows.append((buckets[span].astype(np.int32), values[span].astype(np.float32)))
+            good.append(labels[text])
+    return rows, good
 
 
-def _descend(rows: list[tuple], good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _descend(rows: list[tuple], good: list[bool]) -> tuple[np.ndarray, np.ndarray]:
     """Stochastic gradient descent on the log-loss, with one column of weights per left-out fold."""
     weights = np.zeros((2**FEATURE_BITS, _FOLDS), np.float32)
     biases = np.zeros(_FOLDS, np.float32)

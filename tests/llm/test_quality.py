@@ -8,6 +8,7 @@ from rare_events.llm import jobs, quality
 from rare_events.llm.calibration import fit_calibration, sigmoid
 from rare_events.llm.examples import SampleLimits, sample_examples
 from rare_events.sources.tables import read_table
+from tests import support
 from tests.llm import corpus
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -62,14 +63,25 @@ def test_odd_rows_and_the_edges_of_the_rules(spark, model):
 def test_held_out_documents_get_right_and_calibrated_probabilities(spark, medium_dir, model):
     unseen = read_table(spark, medium_dir, "labels").where("doc_id % 3 = 0")
     docs = read_table(spark, medium_dir, "documents").join(unseen, "doc_id")
-    scored = docs.select("quality", model.assess(F.col("text"))["probability"]).collect()
-    good, probability = np.array(scored).T
-    assert (probability[good == 1] >= 0.5).all()
-    assert (probability[good == 0] < 0.5).mean() >= 0.9
-    assert np.mean((probability - good) ** 2) < 0.01
+    scored = docs.select("quality", model.assess(F.col("text")).alias("own"))
+    scored = scored.select("quality", "own.*").toPandas()
+    judged = scored[~scored.base_failed]
+    assert judged.kept[judged.quality == 1].all()
+    assert (~scored.kept[scored.quality == 0]).mean() >= 0.9
+    assert np.mean((judged.probability - judged.quality) ** 2) < 0.01
+
+
+def test_good_texts_are_kept_however_short(spark, medium_dir, documents, model):
+    labels = support.read(medium_dir, "labels").to_pylist()
+    good = {own["doc_id"] for own in labels if own["quality"] == 1 and own["doc_id"] % 3 == 0}
+    openings = [(own["doc_id"], " ".join(own["text"].split()[:12])) for own in documents]
+    docs = corpus.frame(spark, [row for row in openings if row[0] in good])
+    assert all(
+        own.kept or own.base_failed for (own,) in docs.select(model.assess(docs.text)).collect()
+    )
 
 
-@pytest.mark.parametrize("marks, expected", [([], 0.5), ([(903, 1), (904, 1), (905, None)], 0.75)])
+@pytest.mark.parametrize("marks, expected", [([], 0.5), ([(-5, 1), (906, 1), (905, None)], 0.75)])
 def test_without_both_classes_the_prior_decides(spark, marks, expected):
     docs = corpus.frame(spark, corpus.odd_rows())
     labels = spark.createDataFrame(marks * 2, "doc_id long, quality int")
