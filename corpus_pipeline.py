@@ -56,7 +56,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     in the cluster's shared folder, and is read from there by the next stage.
     """
     folder = output_dir or new_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = jobs.read_documents(spark, sf_dir)
     for name, stage in STAGES:
         with temporary_tables(spark):
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
