@@ -1,5 +1,6 @@
 """Forward-backward in a linear-chain conditional random field, for many chains at once."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -41,24 +42,21 @@ def forward_backward(
     ranks = np.argsort(np.argsort(-lengths, kind="stable"))
     position = np.arange(len(potentials)) - np.repeat(lengths.cumsum() - lengths, lengths)
     running = np.bincount(position)
-    firsts = running.cumsum() - running
-    places = firsts[position] + np.repeat(ranks, lengths)
-    steps = [
-        (slice(before, before + count), slice(first, first + count))
-        for before, first, count in zip(firsts.tolist(), firsts[1:].tolist(), running[1:].tolist())
-    ]
+    places = (running.cumsum() - running)[position] + np.repeat(ranks, lengths)
 
     moves = np.exp(transitions)
     summing = np.ones_like(moves)
     own = np.empty_like(potentials)
     own[places] = potentials
-    forward, backward = own.copy(), np.ones_like(own)
-    for before, here in steps:
-        message = forward[before].dot(moves) * own[here]
-        forward[here] = message / message.dot(summing)
-    for before, here in reversed(steps):
-        message = (backward[here] * own[here]).dot(moves.T)
-        backward[before] = message / message.dot(summing)
+    forward, backward, first = own.copy(), np.ones_like(own), 0
+    for previous, count in pairwise(running.tolist()):
+        before, first = first, first + previous
+        message = forward[before : before + count].dot(moves) * own[first : first + count]
+        forward[first : first + count] = message / message.dot(summing)
+    for count, previous in pairwise(running[::-1].tolist()):
+        after, first = slice(first, first + count), first - previous
+        message = (backward[after] * own[after]).dot(moves.T)
+        backward[first : first + count] = message / message.dot(summing)
     return Posterior(potentials, moves, forward.take(places, 0), backward.take(places, 0))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rare_events.llm.groups import with_group_totals
-from rare_events.llm.text import bind, column, lower_ascii, positions, runs_ending_at
+from rare_events.llm.text import bind, column, lower_ascii, positions, run_of, runs_ending_at
 from rare_events.workspace import materialize
 
 
@@ -40,7 +40,7 @@ def content_chunks(text: Column, mean_bytes: int) -> Column:
             return chosen | (position == F.size(units))
 
         def joined(first: Column, size: Column) -> Column:
-            return F.array_join(F.slice(units, first, size), "")
+            return F.array_join(run_of(units, first, size), "")
 
         return runs_ending_at(F.filter(positions(units), ends_chunk), joined)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rare_events.llm.groups import uniform_draw
-from rare_events.llm.text import bind
+from rare_events.llm.text import bind, run_of
 
 # A draw of n items misses its mean by over 5√n with a chance below 1e-21 (Hoeffding, 1963).
 _REACH = 5
@@ -46,7 +46,7 @@ def multivariate_hypergeometric(urns: Column, draws: Column, seed: Column) -> Co
     """
 
     def items(first: Column, count: Column) -> Column:
-        own = F.slice(urns, first + 1, count)
+        own = F.array_compact(run_of(urns, first + 1, count))
         return F.aggregate(own, F.lit(0).cast("long"), lambda total, urn: total + urn)
 
     def split(count: Column, first: Column, half: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rare_events.llm.groups import with_group_totals
-from rare_events.llm.text import WORD, bind, column, document_key, positions, runs_ending_at
+from rare_events.llm.text import WORD, bind, column, document_key, positions, run_of, runs_ending_at
 from rare_events.workspace import materialize
 
 
@@ -114,7 +114,7 @@ def _local_minima(rolling: Column) -> Column:
 
 def _with_contents(lines: Column, chunks: Column) -> Column:
     def filled(chunk: Column) -> Column:
-        content = F.array_join(F.slice(lines, chunk["first"], chunk["size"]), "\n")
+        content = F.array_join(run_of(lines, chunk["first"], chunk["size"]), "\n")
         return F.struct(chunk.alias("chunk"), content.alias("content"))
 
     return F.transform(chunks, filled)

@@ -44,6 +44,14 @@ def positions(items: Column) -> Column:
     return F.transform(items, lambda _, index: index + 1)
 
 
+def run_of(items: Column, first: Column, length: Column) -> Column:
+    """`length` elements, at least one, from position `first`; null beyond the end.
+
+    Within a lambda `slice` copies the whole array each time, which is quadratic on long texts.
+    """
+    return F.transform(F.sequence(first - 1, first + length - 2), lambda at: F.get(items, at))
+
+
 def runs_ending_at(ends: Column, make: Callable[[Column, Column], Column]) -> Column:
     """`make(first, length)` for the consecutive runs that start at 1 and stop at rising `ends`."""
 
