@@ -35,10 +35,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return {job.__name__: job for module in modules for job in getattr(module, "JOBS", ())}
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: dict[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rare_events", description="Run a job on a data folder.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(available.items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -71,9 +71,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the named job and show the first rows of its result."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, only: Sequence[Callable] = ()) -> None:
+    """Run the named job and show the first rows of its result. `only` replaces the usual jobs."""
+    available = {job.__name__: job for job in only} or jobs()
+    options = vars(_parser(available).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("save_result")
     result = job(build_session(), **options)
     if result_path:
