@@ -4,10 +4,13 @@ Each stage takes a session, the documents that the stage before it kept, and the
 stage but the last returns the columns it was given. An empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rare_events.llm import jobs, line_dedup, mixing, packing, quality, simhash
+from rare_events.session import build_session
 from rare_events.sources.tables import read_table
 from rare_events.workspace import new_folder, temporary_tables
 
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the documents and labels tables")
+    parser.add_argument("output_dir", help="folder for the result of every stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output_dir)

@@ -147,3 +147,17 @@ def stored_token_ids(
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's fingerprint and the group of near copies that it belongs to."""
     return simhash.find_near_copies(read_documents(spark, data_dir), SIMILARITY)
+
+
+JOBS = (
+    quality_verdicts,
+    document_languages,
+    without_repeated_lines,
+    exact_copies,
+    packed_pieces,
+    source_mix,
+    url_verdicts,
+    document_licenses,
+    stored_token_ids,
+    near_copies,
+)

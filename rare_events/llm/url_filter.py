@@ -79,9 +79,7 @@ def filter_urls(
     )
     ruled = materialize(parsed.withColumn("rule", _longest_rule(rules)))
     if model is None:
-        model = fit_url_model(
-            ruled.select("url", (F.col("rule.verdict") == ALLOW).alias("accepted"))
-        )
+        model = fit_url_model(ruled.withColumn("accepted", F.col("rule.verdict") == ALLOW))
 
     log_odds = model.calibration.slope * F.col("log_ratio") + model.calibration.intercept
     probability = 1 / (1 + F.exp(-log_odds))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rare_events import cli
 from rare_events.llm import jobs
 from rare_events.llm.license_catalog import CATALOG, Rule
 from rare_events.llm.license_scan import scan_licenses
@@ -82,6 +83,11 @@ def test_job_finds_the_notices_and_nothing_else(spark, medium_dir, documents):
         assert set(licenses.split(" AND ") if licenses else ()) == expected
 
 
+def test_the_command_line_runs_the_job(spark, small_dir, capsys):
+    cli.main(["document_licenses", "--data-dir", small_dir], only=jobs.JOBS)
+    assert "sentence_ids" in capsys.readouterr().out
+
+
 def test_empty_table_and_a_rule_with_an_unknown_sentence(spark):
     assert corpus.frame(spark, []).select(scan_licenses(F.col("text"))).collect() == []
     with pytest.raises(ValueError, match="misspelt"):
