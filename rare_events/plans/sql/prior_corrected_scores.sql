@@ -1,6 +1,6 @@
 WITH messages AS (
     SELECT DISTINCT score_id, run_id, model, collision_index,
-                    if(score BETWEEN 0 AND 1, score, NULL) AS score
+                    if(score BETWEEN 0 AND 1 AND NOT isnan(score), score, NULL) AS score
     FROM score_log
 )
 SELECT messages.*, train_fatal / train_rows AS prior,
