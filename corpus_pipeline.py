@@ -9,7 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rare_events.llm import jobs, line_dedup, mixing, packing, quality, simhash
+from rare_events.llm import arrays, jobs, line_dedup, mixing, packing, quality, simhash
 from rare_events.session import build_session
 from rare_events.sources.tables import read_table
 from rare_events.workspace import new_folder, temporary_tables
@@ -17,6 +17,7 @@ from rare_events.workspace import new_folder, temporary_tables
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the rules or the classifier reject, null and empty texts included."""
+    arrays.use_small_batches(spark)
     model = quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.assess(F.col("text"))["kept"])
 
@@ -29,6 +30,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of near copies."""
+    arrays.use_small_batches(spark)
     return simhash.drop_near_copies(docs, jobs.SIMILARITY)
 
 
@@ -39,6 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row its token ids and its place in a sequence."""
+    arrays.use_small_batches(spark)
     pieces = packing.cut_pieces(docs, jobs.packing_vocabulary(), jobs.SEQUENCE_TOKENS)
     return packing.pack_pieces(pieces, jobs.SEQUENCE_TOKENS)
 

@@ -1,5 +1,7 @@
 """Words, characters and hashed n-grams of a batch of texts, as flat arrays inside a task."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -8,13 +10,31 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rare_events.llm.text import readable
 
 # 2**64 divided by the golden ratio: multiplying by it spreads a value over the high bits.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to 8 MB unless the session has a limit of its own.
+
+    Spark's default suits narrow rows. With documents, the copies that the JVM and Python hold of
+    one batch come to hundreds of megabytes per task.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 * 2**20)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, or the worker keeps it through later stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -33,8 +53,10 @@ def per_text(
 ) -> Column:
     """A column of type `kind`, computed from slices of texts so that memory stays bounded."""
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[own]) for own in slices(texts, slice_bytes)])
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([compute(texts[own]) for own in slices(texts, slice_bytes)])
+        release_memory()
 
     return F.arrow_udf(over_slices, kind)(readable(text))
 

@@ -1,11 +1,14 @@
 """The bounded, repeatable samples of labelled texts that the classifiers learn from."""
 
+import pickle
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rare_events.llm import arrays
 from rare_events.llm.text import column, readable
 from rare_events.operators.ordering import top_rows
 from rare_events.workspace import materialize
@@ -21,8 +24,8 @@ class SampleLimits(NamedTuple):
 
 def sample_examples(
     docs: DataFrame, labels: DataFrame, limits: SampleLimits, id_col: str, text_col: str
-) -> pa.Table:
-    """Fetch whole texts with their labels, as `text` and `label`, in a repeatable random order.
+) -> DataFrame:
+    """Whole texts with their `label`, `stratum` and `turn` in a repeatable random order.
 
     `labels` has the columns `id`, `label` and `stratum`. Ids are chosen first, so that only chosen
     texts ever move. Rows with a null id or label, or an empty text, teach nothing and are passed
@@ -36,7 +39,7 @@ def sample_examples(
 
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     so_far = Window.partitionBy("stratum").orderBy("turn", "text")
-    examples = (
+    return (
         texts.join(F.broadcast(chosen), "id")
         .select("stratum", "turn", "label", readable(F.col("text")).alias("text"))
         .repartition("stratum")
@@ -45,5 +48,20 @@ def sample_examples(
         .withColumn("used", F.sum(F.length("text")).over(so_far))
         .where(F.col("used") <= limits.characters)
     )
-    by = [(name, "ascending") for name in ("turn", "stratum", "text")]
-    return examples.toArrow().sort_by(by).select(["text", "label"])
+
+
+def fit_in_task(examples: DataFrame, fit: Callable[[pa.Array, list], tuple]) -> tuple:
+    """`fit(texts, labels)` for a sample, run in a task so that only its result is collected."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, labels = [pa.array([], pa.string())], []
+        for batch in batches:
+            texts.append(batch["text"].cast(pa.string()))
+            labels += batch["label"].to_pylist()
+        yield pa.record_batch({"fitted": [pickle.dumps(fit(pa.concat_arrays(texts), labels))]})
+        arrays.release_memory()
+
+    in_order = examples.repartition(1).sortWithinPartitions("turn", "stratum", "text")
+    found = in_order.select("text", "label").mapInArrow(run, "fitted binary").collect()
+    # Spark starts no task for an empty sample.
+    return pickle.loads(found[0].fitted) if found else fit(pa.array([], pa.string()), [])

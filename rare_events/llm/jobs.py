@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rare_events.frames import use_all_cores
 from rare_events.llm import (
+    arrays,
     exact_dedup,
     language,
     license_scan,
@@ -50,7 +51,8 @@ WINDOW copies AS (PARTITION BY text)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `documents` table, spread over all cores even if it is one small file."""
+    """The `documents` table for Python tasks: in small batches, and spread over all cores."""
+    arrays.use_small_batches(spark)
     return use_all_cores(read_table(spark, data_dir, "documents"))
 
 

@@ -10,6 +10,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from rare_events.llm import arrays, crf
-from rare_events.llm.examples import SampleLimits, sample_examples
+from rare_events.llm.examples import SampleLimits, fit_in_task, sample_examples
 from rare_events.llm.text import column
 
 UNDETERMINED = "und"
@@ -110,8 +111,13 @@ def fit_language_model(
     lang = column(lang_col).cast("string")
     marked = docs.select(column(id_col).alias("id"), lang.alias("label"), lang.alias("stratum"))
     examples = sample_examples(docs, marked, limits, id_col, text_col)
-    languages, text_labels = np.unique(examples["label"].to_numpy(), return_inverse=True)
-    words = _normal_words(examples["text"].combine_chunks())
+    languages, lexicon, *parameters = fit_in_task(examples, partial(_fit, seed))
+    return LanguageModel(languages, Lexicon(*lexicon), *parameters)
+
+
+def _fit(seed: int, texts: pa.Array, langs: list[str]) -> tuple:
+    languages, text_labels = np.unique(np.array(langs, object), return_inverse=True)
+    words = _normal_words(texts)
     lettered = _has_letter(words.vocabulary)[words.ids]
     ids, labels = words.ids[lettered], text_labels[words.owners[lettered]]
 
@@ -129,7 +135,7 @@ def fit_language_model(
         for own, square, gradient in zip(parameters, squares, gradients):
             square += gradient**2
             own += _LEARNING_RATE * gradient / np.sqrt(square)
-    return model
+    return model.languages, tuple(model.lexicon), *parameters
 
 
 def _normal_words(texts: pa.Array) -> arrays.Words:

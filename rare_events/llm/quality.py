@@ -5,6 +5,7 @@ sample of labelled texts and then scores every whole text in Arrow batches, with
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rare_events.llm import arrays
 from rare_events.llm.calibration import Calibration, fit_calibration, sigmoid
-from rare_events.llm.examples import SampleLimits, sample_examples
+from rare_events.llm.examples import SampleLimits, fit_in_task, sample_examples
 from rare_events.llm.text import column
 
 SYMBOLS = "[#*$%&|<>]"
@@ -25,7 +26,7 @@ WORD_ORDERS = (1, 2)
 CHARACTER_ORDERS = (2, 3)
 FEATURE_BITS = 18
 # The strata are random, so the sample keeps the share of good texts: 4,000 texts in all.
-SAMPLE = SampleLimits(texts=1000, characters=4_000_000, strata=4)
+SAMPLE = SampleLimits(texts=250, characters=1_000_000, strata=16)
 
 _FOLDS = 4
 _EPOCHS = 4
@@ -112,14 +113,18 @@ def fit_quality_model(
         F.pmod(F.hash(column(id_col)), limits.strata).alias("stratum"),
     )
     examples = sample_examples(docs, marked, limits, id_col, text_col)
-    rows, good = _training_rows(examples, thresholds)
+    weights, bias, line = fit_in_task(examples, partial(_fit, thresholds))
+    return QualityModel(weights, bias, Calibration(*line), thresholds)
+
+
+def _fit(thresholds: Thresholds, texts: pa.Array, labels: list[bool]) -> tuple:
+    rows, good = _training_rows(texts, labels, thresholds)
     weights, biases = _descend(rows, good)
     unseen = [
         values @ weights[buckets, row % _FOLDS] + biases[row % _FOLDS]
         for row, (buckets, values) in enumerate(rows)
     ]
-    calibration = fit_calibration(unseen, good)
-    return QualityModel(weights.mean(axis=1), float(biases.mean()), calibration, thresholds)
+    return weights.mean(axis=1), float(biases.mean()), tuple(fit_calibration(unseen, good))
 
 
 def _counts(texts: pa.Array, words: arrays.Words) -> dict[str, np.ndarray]:
@@ -169,11 +174,13 @@ def _features(texts: pa.Array, words: arrays.Words) -> tuple[np.ndarray, np.ndar
     return owners, cells & (2**FEATURE_BITS - 1), np.sqrt(shares)
 
 
-def _training_rows(examples: pa.Table, thresholds: Thresholds) -> tuple[list[tuple], list[bool]]:
+def _training_rows(
+    all_texts: pa.Array, all_labels: list[bool], thresholds: Thresholds
+) -> tuple[list[tuple], list[bool]]:
     """The buckets and values of each example that passes the rules, and their labels."""
-    all_texts, rows, good = examples["text"].combine_chunks(), [], []
+    rows, good = [], []
     for own in arrays.slices(all_texts, _SLICE_BYTES):
-        texts, labels = all_texts[own], examples["label"][own].to_pylist()
+        texts, labels = all_texts[own], all_labels[own]
         words = arrays.split_words(texts)
         owners, buckets, values = _features(texts, words)
         for text in np.flatnonzero(~thresholds.failed(_counts(texts, words))):

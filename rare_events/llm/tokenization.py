@@ -95,6 +95,7 @@ class Encoder:
             for own in arrays.slices(batch["text"], _SLICE_BYTES):
                 ids, ends = self._encode(batch["text"][own])
                 yield batch[own], np.insert(ids, ends, self._end_id), np.diff(ends, prepend=0) + 1
+        arrays.release_memory()
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids end."""

@@ -96,7 +96,8 @@ def test_sample_is_bounded_and_ignores_partitioning(spark):
 
     def sample(limits, partitions=3):
         docs = corpus.frame(spark, rows, partitions)
-        return sample_examples(docs, labels, limits, "doc_id", "text")["text"].to_pylist()
+        found = sample_examples(docs, labels, limits, "doc_id", "text").collect()
+        return sorted(row.text for row in found)
 
     assert len(sample(SampleLimits(7, 10_000, 2))) == 14
     short = sample(SampleLimits(7, 400, 2))
