@@ -4,6 +4,9 @@ A rolling hash runs over the hashes of a text's lines, and the text is cut where
 local minimum. A cut thus depends only on the few lines around it, and a repeated block is cut alike
 wherever it stands. Chunks are counted by hash. Only those with a repeated hash are fetched and
 compared byte by byte, and each one's first occurrence stays.
+
+A block of a few lines may hold no whole chunk, and any block's edges share theirs with new lines.
+So the passages of a text, its shortest runs of lines with many words, count as chunks too.
 """
 
 from functools import reduce
@@ -22,7 +25,7 @@ class Chunking(NamedTuple):
 
     # Lines under the rolling hash.
     window: int = 2
-    # A line with more words is a whole passage, and also counts as a chunk. None switches this off.
+    # A passage has more words than this, and no line to spare. None switches passages off.
     passage_words: int | None = 50
     # Width of a chunk's hash. Fewer bits mean more comparisons, never another result.
     hash_bits: int = 64
@@ -38,16 +41,20 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """The same rows and columns, without the lines of chunks that occurred before.
 
-    "Before" is by id, null last, then by line, so repeats within one text go too. The lines at the
-    edge of a repeated block stay if they share their chunk with new lines, as do blank chunks and
-    short lines that repeat alone. Null and empty texts are unchanged, and long texts are read
-    whole. Rows with the same id and text are one document and get the same result.
+    "Before" is by id, null last, then by line, so repeats within one text go too. Of a repeated
+    block, no run of lines with more than `passage_words` words stays whole, wherever the cuts fall.
+    Blank chunks stay, as do short lines that repeat alone and every line's first occurrence.
+
+    Null and empty texts are unchanged, and long texts are read whole. Rows with the same id and
+    text are one document and get the same result.
 
     `removed_col` adds, or replaces, a column with the numbers of the removed lines, from 1. Other
     columns pass through whatever their names. `drop_emptied` drops rows that lose all their words.
     """
     if chunking.window < 1 or not 1 <= chunking.hash_bits <= 64:
         raise ValueError("The window needs at least one line, and a hash from 1 to 64 bits.")
+    if (chunking.passage_words or 0) < 0:
+        raise ValueError("The words of a passage cannot be negative.")
     others = [name for name in docs.columns if name not in (text_col, removed_col)]
     rows = docs.select(
         document_key(column(id_col), column(text_col)).alias("key"),
@@ -68,25 +75,56 @@ def remove_repeated_chunks(
 
 
 def line_chunks(lines: Column, chunking: Chunking = Chunking()) -> Column:
-    """The chunks of an array of lines, as structs of `first` line (from 1) and `size`."""
-
-    def chunk(first: Column, size: Column) -> Column:
-        return F.struct(first.alias("first"), size.alias("size"))
+    """The distinct chunks of an array of lines, as structs of `first` line (from 1) and `size`."""
 
     def chunks(own: Column) -> Column:
         hashes = F.transform(own, lambda line: F.xxhash64(line))
         rolling = bind(hashes, lambda bound: _rolling_hashes(bound, chunking.window))
-        cut = runs_ending_at(bind(rolling, _local_minima), chunk)
+        cut = runs_ending_at(bind(rolling, _local_minima), _chunk)
         blocks = F.filter(cut, lambda block: block["size"] > 1)
         if chunking.passage_words is None:
             return blocks
-        many_words = rf"\A\s*+(?:\S++\s++){{{chunking.passage_words}}}+\S"
-        passages = F.filter(positions(own), lambda line: own[line - 1].rlike(many_words))
-        return F.concat(blocks, F.transform(passages, lambda line: chunk(line, F.lit(1))))
+        reaches = _lines_to_exceed(own, chunking.passage_words)
+        return _distinct(F.concat(blocks, _passages(reaches)))
 
     return bind(lines, chunks)
 
 
+def _chunk(first: Column, size: Column) -> Column:
+    return F.struct(first.alias("first"), size.alias("size"))
+
+
+def _lines_to_exceed(lines: Column, words: int) -> Column:
+    """Per line, how many lines from there hold over `words` words; 0 if it is blank or too late."""
+    ahead = rf"(?dm)^(?=([^\S\n]*+(?:\S++\s++){{{words}}}+\S)|).*+"
+    heads = F.regexp_extract_all(F.array_join(lines, "\n"), F.lit(ahead))
+    return F.transform(
+        heads, lambda head: F.when(head == "", 0).otherwise(F.size(F.split(head, "\n")))
+    )
+
+
+def _passages(reaches: Column) -> Column:
+    """Of the runs that end on the same line, the shortest."""
+
+    def shortest(runs: Column) -> Column:
+        def ends_alone(run: Column, index: Column) -> Column:
+            after = F.get(runs, index + 1)
+            return ~(after["first"] + after["size"]).eqNullSafe(run["first"] + run["size"])
+
+        return F.filter(runs, ends_alone)
+
+    from_each_line = F.transform(reaches, lambda size, index: _chunk(index + 1, size))
+    return bind(F.filter(from_each_line, lambda run: run["size"] > 0), shortest)
+
+
+def _distinct(chunks: Column) -> Column:
+    """Each chunk once. On structs, `array_distinct` would compare all pairs."""
+    return bind(
+        F.sort_array(chunks),
+        lambda own: F.filter(own, lambda chunk, index: ~chunk.eqNullSafe(F.get(own, index - 1))),
+    )
+
+
 def _rolling_hashes(hashes: Column, window: int) -> Column:
     """For the gap after each line, the cyclic polynomial hash of the window of lines around it."""
 

@@ -9,6 +9,15 @@ from rare_events.llm.line_dedup import Chunking, remove_repeated_chunks
 from tests.llm import corpus
 
 
+def passages_by_hand(lines: list[str]) -> list[range]:
+    words, passages = [len(corpus.words_of(line)) for line in lines], []
+    for low in range(len(lines)):
+        ends = (high for high in range(low + 1, len(lines) + 1) if sum(words[low:high]) > 50)
+        if (high := next(ends, None)) and sum(words[low + 1 : high]) <= 50:
+            passages.append(range(low, high))
+    return passages
+
+
 def chunks_by_hand(lines: list[str]) -> list[range]:
     hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
     rolling = [
@@ -20,9 +29,7 @@ def chunks_by_hand(lines: list[str]) -> list[range]:
         if rolling[end - 2] > rolling[end - 1] <= rolling[end]
     ]
     blocks = [range(low, high) for low, high in pairwise([0, *cuts, len(lines)]) if high - low > 1]
-    return blocks + [
-        range(n, n + 1) for n, line in enumerate(lines) if len(corpus.words_of(line)) > 50
-    ]
+    return sorted({*blocks, *passages_by_hand(lines)}, key=lambda chunk: chunk.start)
 
 
 def cleaned_by_hand(rows: list[tuple]) -> Counter:
@@ -48,6 +55,8 @@ def test_job_agrees_with_a_sequential_pass(spark, medium_dir, documents):
 @pytest.mark.parametrize("hash_bits", [64, 2])
 def test_odd_rows_and_colliding_hashes(spark, as_on_a_cluster, hash_bits):
     rows = corpus.odd_rows() + [(1, "\n\n\n"), (2, "\n\n\n"), (3, (corpus.prose(3, 60) + "\n") * 9)]
+    spaced = corpus.prose(4, 90, per_line=7).replace("\n", " \r\n\n\t\x85\u2028")
+    rows += [(4, f"\n{spaced}\n"), (5, f"new\n\n{spaced}"), (6, "word\n" * 2000)]
     docs = corpus.frame(spark, rows)
     cleaned = remove_repeated_chunks(docs, Chunking(hash_bits=hash_bits), removed_col="removed")
     found = cleaned.collect()
@@ -67,10 +76,22 @@ def test_a_block_is_found_at_any_shift_and_clean_lines_stay(spark):
     found = dict(cleaned.select("doc_id", "text").collect())
     assert found[1] == rows[0][1] and 30 not in found
     for number in range(2, 9):
-        assert found[number].startswith(own[number]) and found[number].endswith(f"end {number}")
-        assert sum(line in found[number] for line in block.split("\n")) <= 10
+        assert found[number] == f"{own[number]}\nend {number}"
     assert passage in found[20] and found[21] == "Menu\nstart 21\nend 21"
 
 
+def test_a_short_passage_goes_however_it_is_wrapped(spark):
+    rows, expected = [], {}
+    for width in (1, 5, 17, 26, 50):
+        passage = corpus.prose(f"wrapped {width}", 51, per_line=width)
+        for copy in range(6):
+            doc_id = 10 * width + copy
+            before, after = (corpus.prose(f"{side} {doc_id}", 30) for side in ("before", "after"))
+            rows.append((doc_id, f"{before}\n{passage}\n{after}"))
+            expected[doc_id] = f"{before}\n{after}" if copy else rows[-1][1]
+    cleaned = remove_repeated_chunks(corpus.frame(spark, rows))
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+
+
 def test_empty_table(spark):
     assert remove_repeated_chunks(corpus.frame(spark, [])).collect() == []
