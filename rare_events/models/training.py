@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rare_events.frames import collect_bounded, quoted, use_all_cores
@@ -28,6 +28,11 @@ BLOCK_ROWS = 65_536
 MAX_SUMMARY_ROWS = 2_000_000
 
 
+def row_hash(key: str) -> Column:
+    """The number from which every random draw about a row is derived."""
+    return F.xxhash64(key)
+
+
 class Block(NamedTuple):
     """Some rows of one fit, with one column per row."""
 
@@ -77,7 +82,7 @@ class TrainingData:
         self.rows = rows.select(
             (F.col(part) if part else F.lit(0)).cast("long").alias(PART),
             F.col(label).alias(LABEL),
-            F.xxhash64(key).alias(ROW_HASH),
+            row_hash(key).alias(ROW_HASH),
             *map(quoted, roles.variables),
         )
         summary = (
