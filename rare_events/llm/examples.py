@@ -29,7 +29,8 @@ def sample_examples(
 
     `labels` has the columns `id`, `label` and `stratum`. Ids are chosen first, so that only chosen
     texts ever move. Rows with a null id or label, or an empty text, teach nothing and are passed
-    over, as is a text that would not fit the limit by itself. Repeated rows count once.
+    over, as is a text that would not fit the limit by itself. Of rows that share an id, only the
+    first in the order of their texts is used, and no task sends more than one of them.
     """
     order = [F.xxhash64("id"), "id", "label"]
     first = top_rows(labels.dropna(), ["stratum"], order, "turn", limits.texts)
@@ -38,13 +39,15 @@ def sample_examples(
         raise ValueError(f"Found more than {limits.strata:,} classes to learn.")
 
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
-    so_far = Window.partitionBy("stratum").orderBy("turn", "text")
-    return (
+    usable = (
         texts.join(F.broadcast(chosen), "id")
         .select("stratum", "turn", "label", readable(F.col("text")).alias("text"))
-        .repartition("stratum")
-        .distinct()
         .where(F.length("text").between(1, limits.characters))
+    )
+    so_far = Window.partitionBy("stratum").orderBy("turn")
+    return (
+        top_rows(usable, ["stratum", "turn"], ["text"], "version", 1)
+        .drop("version")
         .withColumn("used", F.sum(F.length("text")).over(so_far))
         .where(F.col("used") <= limits.characters)
     )
@@ -61,7 +64,7 @@ def fit_in_task(examples: DataFrame, fit: Callable[[pa.Array, list], tuple]) ->
         yield pa.record_batch({"fitted": [pickle.dumps(fit(pa.concat_arrays(texts), labels))]})
         arrays.release_memory()
 
-    in_order = examples.repartition(1).sortWithinPartitions("turn", "stratum", "text")
+    in_order = examples.repartition(1).sortWithinPartitions("turn", "stratum")
     found = in_order.select("text", "label").mapInArrow(run, "fitted binary").collect()
     # Spark starts no task for an empty sample.
     return pickle.loads(found[0].fitted) if found else fit(pa.array([], pa.string()), [])
