@@ -42,9 +42,10 @@ def write_token_files(
     of its ids in the corpus. A file is closed once it has `file_ids` ids, and no document spans
     two.
 
-    A null or empty text is the end id alone. Null ids come last, equal ids are ordered by text, and
-    repeated rows are each written. An empty table gives an empty manifest. Further columns are not
-    read, so their names cannot clash.
+    A null or empty text is the end id alone. Null ids come last, and repeated rows are each
+    written. Equal ids are ordered by a hash of the text, which spreads a common id over many tasks.
+    An empty table gives an empty manifest. Further columns are not read, so their names cannot
+    clash.
     """
     spark = docs.sparkSession
     if layout.plane_bits not in (1, 8) or layout.chunk_ids < 1:
@@ -64,10 +65,10 @@ def write_token_files(
             yield _manifest_row(name, documents)
 
     texts = docs.select(column(id_col).alias("doc_id"), readable(column(text_col)).alias("text"))
-    by_id, id_type = F.col("doc_id").asc_nulls_last(), texts.dtypes[0][1]
+    order, id_type = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text")), texts.dtypes[0][1]
     id_range = f"first_doc_id {id_type}, last_doc_id {id_type}"
     schema = f"file string, {id_range}, n_documents long, n_tokens long"
-    ordered = texts.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order, "text")
     listed = materialize(ordered.mapInArrow(write, schema))
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     listed.withColumn("start", start).write.parquet(f"{path}/manifest")
