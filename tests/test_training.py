@@ -5,6 +5,7 @@ import pytest
 
 from rare_events.models.training import TrainingData, read_records
 from rare_events.operators.columns import Roles
+from tests import support
 
 ROWS = 40_000
 
@@ -32,3 +33,14 @@ def test_unevenly_stored_rows_keep_every_core_busy(spark, data):
     sizes, cores = list(map(len, parts_by_task(data))), spark.sparkContext.defaultParallelism
     assert sum(sizes) == ROWS
     assert sizes == pytest.approx([ROWS / cores] * cores, rel=0.1)
+
+
+def test_a_task_never_receives_its_whole_partition_at_once(spark, data):
+    def sizes(batches):
+        yield pa.record_batch({"bytes": pa.array([own.nbytes for own in batches], pa.int64())})
+
+    blocks = data.blocks
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        received = [row.bytes for row in blocks.mapInArrow(sizes, "bytes long").collect()]
+    assert sum(received) >= ROWS * data.record_type.itemsize
+    assert max(received) < 25_000
