@@ -146,7 +146,8 @@ class TrainingData:
         """The rows as binary `block`s of `record_type`, which reach a task without conversion.
 
         Every pass waits for its slowest task, so the rows are dealt out once, evenly and in full
-        waves of tasks, however they were stored.
+        waves of tasks, however they were stored. Within a task they come part by part, so that a
+        fit of few parts finds its rows together.
         """
         packing, record_type = self._packing, self.record_type
         size = max(1, _BLOCK_BYTES // record_type.itemsize) * record_type.itemsize
@@ -167,7 +168,8 @@ class TrainingData:
         waves = math.ceil(sum(self.class_sizes(self.parts)) / (cores * PARTITION_ROWS))
         rows = self.rows.select(PART, ROW_HASH, LABEL, inputs)
         rows = rows.repartition(cores * max(waves, 1), ROW_HASH, "inputs")
-        return checkpoint(rows.mapInArrow(pack, "block binary"))
+        ordered = rows.sortWithinPartitions(PART, ROW_HASH)
+        return checkpoint(ordered.mapInArrow(pack, "block binary"))
 
     def _lines(self, parts: Iterable[int]) -> list[dict]:
         return [line for part in parts for line in self._summaries.get(part, ())]

@@ -44,3 +44,8 @@ def test_a_task_never_receives_its_whole_partition_at_once(spark, data):
         received = [row.bytes for row in blocks.mapInArrow(sizes, "bytes long").collect()]
     assert sum(received) >= ROWS * data.record_type.itemsize
     assert max(received) < 25_000
+
+
+def test_a_task_reads_its_rows_part_by_part(data):
+    for parts in parts_by_task(data):
+        assert parts == sorted(parts) and set(parts) == set(range(7))
