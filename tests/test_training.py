@@ -2,7 +2,9 @@
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from rare_events.models import tuning
 from rare_events.models.training import TrainingData, read_records
 from rare_events.operators.columns import Roles
 from tests import support
@@ -49,3 +51,15 @@ def test_a_task_never_receives_its_whole_partition_at_once(spark, data):
 def test_a_task_reads_its_rows_part_by_part(data):
     for parts in parts_by_task(data):
         assert parts == sorted(parts) and set(parts) == set(range(7))
+
+
+def test_a_search_gives_each_scoring_task_the_positives_of_one_fold(data):
+    tasks = []
+
+    def score(rows, assignments, keep, part):
+        tasks.extend(rows.groupBy(F.spark_partition_id(), part).count().collect())
+        return rows.select(F.col(part).alias("model"), F.lit(1.0).alias("score"))
+
+    learner = tuning.Learner(lambda _, fits: fits, score, refit_alongside=False)
+    assert tuning.search(learner, data, ["only"], 7, refit=False).mean_recall("only") == 1
+    assert len(tasks) == len({task for task, _, _ in tasks}) == 7
