@@ -1,5 +1,7 @@
 """Packed rows reach the tasks evenly spread and in pieces of a bounded size."""
 
+import math
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from rare_events.models import tuning
 from rare_events.models.training import TrainingData, read_records
 from rare_events.operators.columns import Roles
+from rare_events.operators.preprocess import summaries
 from tests import support
 
 ROWS = 40_000
@@ -63,3 +66,25 @@ def test_a_search_gives_each_scoring_task_the_positives_of_one_fold(data):
     learner = tuning.Learner(lambda _, fits: fits, score, refit_alongside=False)
     assert tuning.search(learner, data, ["only"], 7, refit=False).mean_recall("only") == 1
     assert len(tasks) == len({task for task, _, _ in tasks}) == 7
+
+
+def test_categories_are_counted_before_they_become_text(spark, capsys):
+    shares = [0.0, -0.0, None, math.nan, 1e-7, 1e-7]
+    lines = zip(range(6), [0, 1] * 3, shares, ["missing", None, "a"] * 2)
+    rows = spark.createDataFrame(list(lines), "key int, y int, share double, word string")
+    roles = Roles(categorical=("share", "word"))
+    fit = TrainingData(rows, roles, "key", "y").subset()
+    names = [feature.name for feature in fit.encoding.features()]
+    assert fit.class_sizes == (3, 3)
+    assert list(zip(names, fit.level_class_sizes.tolist())) == [
+        ("share_-0.0", [0, 1]),
+        ("share_0.0", [1, 0]),
+        ("share_0.0000001", [1, 1]),
+        ("share_missing", [1, 1]),
+        ("word_a", [1, 1]),
+        ("word_missing", [2, 2]),
+    ]
+    summaries(rows, roles, "key", "y").explain("cost")
+    plan = capsys.readouterr().out
+    assert "format_number" in plan
+    assert "format_number" not in plan.partition("Aggregate [")[2].partition("\n")[2]
