@@ -1,7 +1,9 @@
 """Packed rows reach the tasks evenly spread and in pieces of a bounded size."""
 
 import math
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -88,3 +90,28 @@ def test_categories_are_counted_before_they_become_text(spark, capsys):
     plan = capsys.readouterr().out
     assert "format_number" in plan
     assert "format_number" not in plan.partition("Aggregate [")[2].partition("\n")[2]
+
+
+def test_picking_a_fits_rows_takes_little_more_memory_than_their_records(spark):
+    names = tuple(f"x{number}" for number in range(26))
+    columns = (f"(id + {number}) % 10 AS {name}" for number, name in enumerate(names))
+    rows = spark.range(100).selectExpr("id", "int(id % 2) AS y", *columns)
+    data = TrainingData(rows, Roles(categorical=names), "id", "y")
+    fit, batches = data.subset(), data.blocks.toArrow().to_batches() * 500
+    (records,) = read_records(batches, data.record_type)
+    tracemalloc.start()
+    try:
+        block = fit.select(records)
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * records.nbytes
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(block.slots, records["slots"].T)
+    assert np.array_equal(block.labels, records["label"])
+
+
+def test_records_are_regrouped_across_blocks_and_batches():
+    blocks = [own.tobytes() for own in np.split(np.arange(24), [1, 3, 4, 17])]
+    batch = pa.record_batch({"block": blocks})
+    regrouped = list(read_records([batch[1:3], batch[:0], batch[3:]], np.dtype(int), 5))
+    assert list(map(len, regrouped)) == [5, 5, 5, 5, 3]
+    assert list(np.concatenate(regrouped)) == list(range(1, 24))
